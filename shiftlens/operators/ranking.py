@@ -80,3 +80,53 @@ def number_rows(
     return joined.withColumn(
         name, (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("long")
     ).drop("_rid", "_pid", "_pos", "_first", "_before")
+
+
+def running_sums(
+    df: DataFrame,
+    order_col: str,
+    sum_cols: Sequence[str],
+    group_cols: Sequence[str] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Inclusive running sums of ``sum_cols`` within each group, in ``order_col`` order.
+
+    Also adds ``prev_<order_col>``, the previous row's value of ``order_col``
+    within the group (null on the first row).  ``order_col`` must be unique
+    within a group.  Rows are range-partitioned on (group, order); each block
+    sums on its own and a small table of block totals carries the sums (and the
+    last value) across blocks, so a group of any size spans many tasks.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group_cols, order_col]
+    blk = df.repartitionByRange(n, *keys).withColumn("_blk", F.spark_partition_id())
+    w_in = Window.partitionBy("_blk", *group_cols).orderBy(order_col)
+    w_rows = w_in.rowsBetween(Window.unboundedPreceding, 0)
+    blk = blk.withColumn("_prev_in", F.lag(order_col).over(w_in))
+    for c in sum_cols:
+        blk = blk.withColumn(f"_run_{c}", F.sum(c).over(w_rows))
+    totals = blk.groupBy("_blk", *group_cols).agg(
+        F.max(order_col).alias("_bmax"), *[F.sum(c).alias(f"_tot_{c}") for c in sum_cols]
+    )
+    w_b = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()).orderBy("_blk").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    totals = totals.select(
+        "_blk",
+        *group_cols,
+        F.max("_bmax").over(w_b).alias("_prev_blk"),
+        *[F.coalesce(F.sum(f"_tot_{c}").over(w_b), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
+    )
+    if group_cols:
+        t = totals.select("_blk", *[F.col(c).alias(f"_t_{c}") for c in group_cols], "_prev_blk", *[f"_off_{c}" for c in sum_cols])
+        cond = blk["_blk"] == t["_blk"]
+        for c in group_cols:
+            cond = cond & blk[c].eqNullSafe(t[f"_t_{c}"])
+        out = blk.join(t, cond).drop(t["_blk"]).drop(*[f"_t_{c}" for c in group_cols])
+    else:
+        out = blk.join(F.broadcast(totals), "_blk")
+    out = out.withColumn(f"prev_{order_col}", F.coalesce(F.col("_prev_in"), F.col("_prev_blk")))
+    for c in sum_cols:
+        out = out.withColumn(f"cum_{c}", F.col(f"_run_{c}") + F.col(f"_off_{c}"))
+    return out.drop("_blk", "_prev_in", "_prev_blk", *[f"_run_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])
