@@ -233,3 +233,21 @@ def dataset_verdict(report: DataFrame, share: float = 0.5) -> DataFrame:
         F.col("_no_verdict") > 0, F.raise_error(F.lit("a tested column has no drift verdict")).cast("boolean")
     ).otherwise(F.coalesce(ds >= F.lit(share), F.lit(False)))
     return agg.select("n_columns", "n_drifted", ds.alias("drift_share"), verdict.alias("dataset_drift"))
+
+
+def with_dataset_verdict(report: DataFrame, share: float = 0.5) -> DataFrame:
+    """Add n_drifted and dataset_drifted to every row of a column report.
+
+    The report has one row per tested column, so the table-wide window runs
+    over a handful of rows.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy()
+    n = F.count(F.lit(1)).over(w)
+    nd = F.count_if(F.col("drifted")).over(w)
+    missing = F.count_if(F.col("drifted").isNull()).over(w)
+    verdict = F.when(missing > 0, F.raise_error(F.lit("a tested column has no drift verdict")).cast("boolean")).otherwise(
+        (nd / n) >= F.lit(share)
+    )
+    return report.withColumn("n_drifted", nd.cast("int")).withColumn("dataset_drifted", verdict)

@@ -173,8 +173,8 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """End offset minus each group's latest committed position, per partition.
 
     The output is by definition every consumer group for every partition; the
-    group list is a dimension table whose size is checked before it is
-    broadcast to the per-partition end offsets.
+    group names form a small dimension whose size is checked before they are
+    attached to each partition's end offset.
     """
     use_utc(spark)
     msgs = read_table(spark, data_dir, "feature_messages")
@@ -184,10 +184,10 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("committed_offset", F.struct("committed_at", "committed_offset")).alias("committed_offset")
     )
     groups = offs.select("group_id").distinct()
-    n_groups = groups.count()
-    if n_groups > 100_000:
-        raise ValueError(f"{n_groups} consumer groups is too many to list against every partition")
-    pairs = ends.crossJoin(F.broadcast(groups))
+    if groups.count() > 100_000:
+        raise ValueError("too many consumer groups to list against every partition")
+    names = sorted(r["group_id"] for r in groups.collect())
+    pairs = ends.withColumn("group_id", F.explode(F.array(*[F.lit(n) for n in names]).cast("array<string>")))
     out = pairs.join(latest, ["group_id", "topic", "msg_partition"], "left")
     return out.select(
         "group_id",

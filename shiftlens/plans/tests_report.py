@@ -33,10 +33,7 @@ def drift_sensitivity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     altered = prepare.inject_shift(cur, {"feature1": 100.0})
     altered = prepare.inject_replace(altered, "feature2", "uniform", seed=42, low=1000.0, high=2000.0)
     report = stattests.column_tests(base, altered, REPORT_COLUMNS)
-    verdict = stattests.dataset_verdict(report).select(F.col("dataset_drift").alias("dataset_drifted"))
-    return report.join(F.broadcast(verdict), how="cross").select(
-        "column", "method", "statistic", "drifted", "dataset_drifted"
-    )
+    return stattests.with_dataset_verdict(report).select("column", "method", "statistic", "drifted", "dataset_drifted")
 
 
 def batch_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,15 +44,12 @@ def batch_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base, cur = _pair(spark, data_dir)
     cols = prepare.common_columns(base, cur, exclude=NOT_COMPARED)
-    report = stattests.column_tests(base, cur, cols)
-    verdict = stattests.dataset_verdict(report)
+    report = stattests.with_dataset_verdict(stattests.column_tests(base, cur, cols))
     out = run_dir(spark, "batch_drift_report")
     report.write.mode("overwrite").parquet(f"{out}/report")
-    verdict.write.mode("overwrite").parquet(f"{out}/verdict")
     report = spark.read.parquet(f"{out}/report")
-    verdict = spark.read.parquet(f"{out}/verdict").select(
-        "n_drifted", F.col("dataset_drift").alias("dataset_drifted")
-    )
-    return report.join(F.broadcast(verdict), how="cross").select(
-        "column", "method", "statistic", "threshold", "drifted", "n_drifted", "dataset_drifted"
+    verdict = report.groupBy().agg(
+        F.first("n_drifted").alias("n_drifted"), F.first("dataset_drifted").alias("dataset_drifted")
     )
+    verdict.write.mode("overwrite").parquet(f"{out}/verdict")
+    return report.select("column", "method", "statistic", "threshold", "drifted", "n_drifted", "dataset_drifted")
