@@ -5,12 +5,12 @@ row in a total order, possibly within a group.  A window function with
 ``partitionBy(group)`` would put a whole group (or, ungrouped, the whole
 table) in one task, which fails when one key holds a third of the rows.
 
-Instead the rows are range-partitioned on (group, order), sorted inside each
-partition, and tagged with ``monotonically_increasing_id`` (partition index in
-the upper bits, position in the lower 33).  A small table of per-(partition,
+Instead the rows are put in key-range buckets whose boundaries are sampled
+once and fixed as constants, one bucket per partition, sorted inside it and
+tagged with ``monotonically_increasing_id``.  A small table of per-(bucket,
 group) counts gives each block its offset, and a row's number is its block
 offset plus its position inside the block.  A hot group simply spans many
-range partitions.
+buckets.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_POS_BITS = 33
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -30,37 +29,71 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Colu
     return cond
 
 
+def _bucket_expr(key: Column, bounds: list, lo: int, hi: int) -> Column:
+    """Index of the bucket of ``key`` among sorted boundary values, by binary search."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key > bounds[mid], _bucket_expr(key, bounds, mid + 1, hi)).otherwise(
+        _bucket_expr(key, bounds, lo, mid)
+    )
+
+
+def range_buckets(df: DataFrame, keys: Sequence[str], buckets: int, per_bucket_sample: int = 64) -> Column:
+    """A column giving each row's bucket 0..buckets-1 in the order of ``keys``.
+
+    Boundaries come from a sample of the keys, sorted by Spark and collected
+    once (at most ``buckets * per_bucket_sample`` rows), and are written into
+    the plan as constants.  A row's bucket is then a pure function of its key,
+    so every recomputation of a stage puts it in the same bucket.
+    """
+    key = F.struct(*[F.col(c) for c in keys])
+    if buckets <= 1:
+        return F.lit(0)
+    total = df.count()
+    if total == 0:
+        return F.lit(0)
+    frac = min(1.0, buckets * per_bucket_sample / total)
+    sample = df.select(key.alias("_k")).sample(fraction=frac, seed=17).orderBy("_k").collect()
+    if not sample:
+        return F.lit(0)
+    step = len(sample) / buckets
+    picks = [sample[min(len(sample) - 1, int(step * (i + 1)))]["_k"] for i in range(buckets - 1)]
+    bounds = [F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(keys, row)]) for row in picks]
+    return _bucket_expr(key, bounds, 0, len(bounds))
+
+
 def number_rows(
     df: DataFrame,
-    order_cols: Sequence[str | Column],
+    order_cols: Sequence[str],
     group_cols: Sequence[str] = (),
     name: str = "seq",
     partitions: int | None = None,
     count_name: str | None = None,
 ) -> DataFrame:
-    """Add ``name`` = 1, 2, ... within each group, in the order of ``order_cols``.
+    """Add ``name`` = 1, 2, ... within each group, in ascending order of ``order_cols``.
 
-    ``order_cols`` must form a total order inside a group (include a unique key),
-    or equal rows get an arbitrary but valid numbering.  No group is ever
-    collected into a single task.  With ``count_name``, the group's row count is
-    added too.
+    ``order_cols`` must form a total order inside a group (include a unique
+    key).  Rows go to key-range buckets (see :func:`range_buckets`), each bucket
+    to one partition, sorted there; a row's number is the count of its group's
+    rows in earlier buckets plus its position in its bucket.  No group is ever
+    collected into a single task, and the numbering does not change when a
+    stage is recomputed.  With ``count_name``, the group's row count is added.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    keys = [*group_cols, *order_cols]
     tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
+        df.withColumn("_b", range_buckets(df, keys, n))
+        .repartition(n, "_b")
+        .sortWithinPartitions("_b", *keys)
         .withColumn("_rid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright(F.col("_rid"), _POS_BITS))
-        .withColumn("_pos", F.col("_rid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
     )
-    blocks = tagged.groupBy("_pid", *group_cols).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first")
-    )
-    w = Window.partitionBy(*group_cols).orderBy("_pid") if group_cols else Window.orderBy("_pid")
-    # The block table has at most (partitions + groups) rows; without groups it is
-    # bounded by the partition count and is broadcast explicitly.
+    grp = [F.col(c) for c in group_cols]
+    blocks = tagged.groupBy("_b", *grp).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_rid").alias("_first"))
+    w = Window.partitionBy(*group_cols).orderBy("_b") if group_cols else Window.orderBy("_b")
+    # The block table has at most (buckets + groups) rows; without groups it is
+    # bounded by the bucket count and is broadcast explicitly.
     blocks = blocks.withColumn(
         "_before",
         F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
@@ -70,16 +103,18 @@ def number_rows(
     blocks = blocks.drop("_cnt")
     extra = [count_name] if count_name else []
     if not group_cols:
-        joined = tagged.join(F.broadcast(blocks), "_pid")
+        joined = tagged.join(F.broadcast(blocks), "_b")
     else:
-        b = blocks.select("_pid", *[F.col(c).alias(f"_b_{c}") for c in group_cols], "_first", "_before", *extra)
-        cond = tagged["_pid"] == b["_pid"]
+        b = blocks.select("_b", *[F.col(c).alias(f"_b_{c}") for c in group_cols], "_first", "_before", *extra).withColumnRenamed(
+            "_b", "_bb"
+        )
+        cond = tagged["_b"] == b["_bb"]
         for c in group_cols:
             cond = cond & tagged[c].eqNullSafe(b[f"_b_{c}"])
-        joined = tagged.join(b, cond).drop(b["_pid"]).drop(*[f"_b_{c}" for c in group_cols])
-    return joined.withColumn(
-        name, (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("long")
-    ).drop("_rid", "_pid", "_pos", "_first", "_before")
+        joined = tagged.join(b, cond).drop("_bb").drop(*[f"_b_{c}" for c in group_cols])
+    return joined.withColumn(name, (F.col("_before") + F.col("_rid") - F.col("_first") + F.lit(1)).cast("long")).drop(
+        "_rid", "_b", "_first", "_before"
+    )
 
 
 def running_sums(

@@ -83,33 +83,6 @@ def count_windows(
     )
 
 
-def windowed_bin_counts(
-    seq_long: DataFrame,
-    edges: DataFrame,
-    size: int,
-    every: int,
-    by: Sequence[str] = (),
-    seq: str = "seq",
-    max_buckets: int = 10,
-) -> DataFrame:
-    """Bin counts per (by..., check_no, feature, bin) from long-form numbered rows.
-
-    Rows are binned on the broadcast baseline edges and counted per pane; pane
-    counts are then expanded to the checks that contain them.  Incomplete
-    trailing windows are kept here and removed by joining with the checks.
-    """
-    g = pane_size(size, every)
-    j = seq_long.join(F.broadcast(edges.select("feature", "edges", "n_buckets")), "feature")
-    b = bin_of(F.col("value"), F.col("edges"), F.col("n_buckets"), max_buckets)
-    pane_counts = j.groupBy(*by, _pane(seq, g).alias("pane"), "feature", b.alias("bin")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    exp = pane_counts.select(
-        *by, "feature", "bin", "count", F.explode(_pane_checks("pane", g, size, every)).alias("check_no")
-    )
-    return exp.groupBy(*by, "check_no", "feature", "bin").agg(F.sum("count").alias("count"))
-
-
 def score_groups(
     base_bins: DataFrame, counts: DataFrame, keys: Sequence[str], method: str = "equal_width"
 ) -> DataFrame:
@@ -134,25 +107,69 @@ def score_groups(
     return out.select(*keys, "feature", F.col("n_cur").cast("long"), "psi", drift_status("psi").alias("status"))
 
 
-def windowed_psi(
+def pane_stats(seq_rows: DataFrame, size: int, every: int, by: Sequence[str] = (), seq: str = "seq", ts: str = "msg_ts") -> DataFrame:
+    """Per (by..., pane): message count and first / last ``ts`` of the pane."""
+    g = pane_size(size, every)
+    return seq_rows.groupBy(*by, _pane(seq, g).alias("pane")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.min(ts).alias("t0"), F.max(ts).alias("t1")
+    )
+
+
+def pane_bins(
     seq_rows: DataFrame,
     features: Sequence[str],
     edges: DataFrame,
-    base_bins: DataFrame,
     size: int,
     every: int,
-    min_rows: int,
     by: Sequence[str] = (),
     seq: str = "seq",
-    ts: str = "msg_ts",
     max_buckets: int = 10,
 ) -> DataFrame:
-    """PSI per (by..., check_no, feature) with the check's bounds, mean PSI and status."""
-    checks = count_windows(seq_rows, size, every, min_rows, by, seq, ts)
-    seq_long = seq_rows.select(*by, seq, *[F.col(f).cast("double").alias(f) for f in features]).unpivot(
-        [*by, seq], list(features), "feature", "value"
+    """Bin counts per (by..., pane, feature, bin) on the broadcast baseline edges."""
+    g = pane_size(size, every)
+    lf = seq_rows.select(*by, _pane(seq, g).alias("pane"), *[F.col(f).cast("double").alias(f) for f in features]).unpivot(
+        [*by, "pane"], list(features), "feature", "value"
+    )
+    j = lf.join(F.broadcast(edges.select("feature", "edges", "n_buckets")), "feature")
+    b = bin_of(F.col("value"), F.col("edges"), F.col("n_buckets"), max_buckets)
+    return j.groupBy(*by, "pane", "feature", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def checks_from_panes(
+    stats: DataFrame,
+    bins: DataFrame,
+    base_bins: DataFrame,
+    size: int,
+    every: int,
+    min_rows: int,
+    by: Sequence[str] = (),
+    after: DataFrame | int | None = None,
+) -> DataFrame:
+    """PSI per (by..., check_no, feature) from pane aggregates, with bounds, mean and status.
+
+    ``after`` keeps only checks whose last message is beyond it: a number for
+    one stream, or a frame (by..., _after) per key.  The stream uses it to emit
+    each check once.
+    """
+    g = pane_size(size, every)
+    exp = stats.select(*by, "cnt", "t0", "t1", F.explode(_pane_checks("pane", g, size, every)).alias("check_no"))
+    checks = exp.groupBy(*by, "check_no").agg(
+        F.sum("cnt").alias("n_rows"), F.min("t0").alias("first_msg_ts"), F.max("t1").alias("last_msg_ts")
     )
-    counts = windowed_bin_counts(seq_long, edges, size, every, by, seq, max_buckets)
+    first, last = check_bounds(F.col("check_no"), size, every)
+    checks = checks.withColumn("first_seq", first).withColumn("last_seq", last)
+    complete = F.col("n_rows") == (F.col("last_seq") - F.col("first_seq") + 1)
+    checks = checks.where(complete & (F.col("n_rows") >= min_rows))
+    if isinstance(after, int):
+        checks = checks.where(F.col("last_seq") > F.lit(after))
+    elif after is not None:
+        checks = checks.join(after, list(by), "left").where(
+            F.col("_after").isNull() | (F.col("last_seq") > F.col("_after"))
+        ).drop("_after")
+    cexp = bins.select(*by, "feature", "bin", "count", F.explode(_pane_checks("pane", g, size, every)).alias("check_no"))
+    counts = cexp.join(checks.select(*by, "check_no"), [*by, "check_no"], "left_semi").groupBy(
+        *by, "check_no", "feature", "bin"
+    ).agg(F.sum("count").alias("count"))
     scored = score_groups(base_bins, counts, [*by, "check_no"])
     out = scored.join(checks, [*by, "check_no"])
     w = Window.partitionBy(*by, "check_no")
@@ -161,6 +178,25 @@ def windowed_psi(
     return out.withColumn("mean_status", drift_status("mean_psi"))
 
 
+def windowed_psi(
+    seq_rows: DataFrame,
+    features: Sequence[str],
+    edges: DataFrame,
+    base_bins: DataFrame,
+    size: int,
+    every: int,
+    min_rows: int,
+    by: Sequence[str] = (),
+    seq: str = "seq",
+    ts: str = "msg_ts",
+    max_buckets: int = 10,
+) -> DataFrame:
+    """PSI per (by..., check_no, feature) with the check's bounds, mean PSI and status."""
+    stats = pane_stats(seq_rows, size, every, by, seq, ts)
+    bins = pane_bins(seq_rows, features, edges, size, every, by, seq, max_buckets)
+    return checks_from_panes(stats, bins, base_bins, size, every, min_rows, by)
+
+
 def progress_marks(seq_rows: DataFrame, every: int = 100, size: int = 500, seq: str = "seq", ts: str = "msg_ts") -> DataFrame:
     """A mark at every ``every``-th message: seq, its msg_ts and the window fill."""
     return seq_rows.where(F.col(seq) % every == 0).select(

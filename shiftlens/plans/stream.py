@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.functions.status import drift_status
 from shiftlens.operators import windows
+from shiftlens.operators.combine import one_row
 from shiftlens.operators.profile import bin_of, equal_width_edges, long_form
 from shiftlens.operators.psi import profile_bins
 from shiftlens.operators.ranking import number_rows
@@ -152,19 +153,6 @@ def monitor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def one_row(*frames: DataFrame) -> DataFrame:
-    """Put several one-row aggregates side by side.
-
-    Each frame is a single row with distinct column names; they are stacked with
-    ``unionByName`` and folded back into one row by a global ``first``.
-    """
-    stacked = frames[0]
-    for f in frames[1:]:
-        stacked = stacked.unionByName(f, allowMissingColumns=True)
-    cols = [c for f in frames for c in f.columns]
-    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
-
-
 def progress_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.progress_marks(numbered(spark, data_dir), every=100, size=500)
 
@@ -267,3 +255,120 @@ def event_time_drift_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return out.withColumn("status", drift_status("psi"))
+
+
+# ---------------------------------------------------------------- streaming jobs
+
+
+def _stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic read as a stream from the earliest record, redeliveries dropped."""
+    from shiftlens.sources.tables import stream_table
+    from shiftlens.streaming.monitor import deduplicated
+
+    use_utc(spark)
+    return deduplicated(stream_table(spark, data_dir, "feature_messages"))
+
+
+def run_count_monitor(spark: SparkSession, data_dir: str, size: int, every: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """Run the count-window monitor as a stream over all available messages; return its checks."""
+    from shiftlens.streaming.monitor import CountWindowMonitor, run_available
+
+    edges, base_bins = baseline_profile(spark, data_dir)
+    out = run_dir(spark, "count_monitor")
+    mon = CountWindowMonitor(out, edges, base_bins, size, every, 100, by)
+    run_available(_stream_source(spark, data_dir), mon.process, f"{out}/checkpoint")
+    return mon.checks(spark)
+
+
+def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 100 messages, PSI of the last 1,000 against the baseline, computed as a stream.
+
+    The checks of each micro-batch are appended to the monitor's drift log
+    (one folder per batch id); this returns the whole log, one row per check.
+    """
+    w = run_count_monitor(spark, data_dir, 1000, 100)
+    wide = w.groupBy("check_no", "first_seq", "last_seq", "last_msg_ts", "mean_psi").pivot("feature", FEATURES5).agg(
+        F.first("psi")
+    )
+    return wide.select(
+        F.col("check_no").cast("long"),
+        "first_seq",
+        "last_seq",
+        "last_msg_ts",
+        *[F.col(f).alias(f"psi_{f}") for f in FEATURES5],
+        "mean_psi",
+        drift_status("mean_psi").alias("status"),
+    )
+
+
+def windowed_drift_by_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-key count windows (500 every 50) kept as stream state across micro-batches."""
+    w = run_count_monitor(spark, data_dir, 500, 50, ("msg_key",))
+    return (
+        w.groupBy("msg_key", "check_no")
+        .agg(
+            F.first("first_seq").alias("first_seq"),
+            F.first("last_seq").alias("last_seq"),
+            F.first("n_rows").alias("n_rows"),
+            F.first("mean_psi").alias("mean_psi"),
+        )
+        .withColumn("status", drift_status("mean_psi"))
+        .select("msg_key", F.col("check_no").cast("long"), "first_seq", "last_seq", F.col("n_rows").cast("long"), "mean_psi", "status")
+    )
+
+
+def stream_psi_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly PSI per feature on arrival time, counted by a stream and scored on the sums."""
+    from shiftlens.streaming.monitor import HourlyCounts, run_available
+
+    edges, base_bins = baseline_profile(spark, data_dir)
+    out = run_dir(spark, "stream_psi_timeline")
+    job = HourlyCounts(out, edges, "msg_ts")
+    run_available(_stream_source(spark, data_dir), job.process, f"{out}/checkpoint")
+    scored = windows.score_groups(base_bins, job.totals(spark), ["window_start"])
+    return scored.select("window_start", "feature", F.col("n_cur").alias("n_rows"), "psi", "status")
+
+
+def event_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly PSI by event time of on-time messages; late messages kept aside and counted."""
+    from shiftlens.streaming.monitor import EventTimeCounts, run_available
+
+    edges, base_bins = baseline_profile(spark, data_dir)
+    out = run_dir(spark, "event_time_drift")
+    job = EventTimeCounts(out, edges, 3600)
+    run_available(_stream_source(spark, data_dir), job.process, f"{out}/checkpoint")
+    scored = windows.score_groups(base_bins, job.totals(spark), ["window_start"])
+    late = job.late_totals(spark)
+    hours = scored.select("window_start").unionByName(late.select("window_start")).distinct()
+    grid = hours.select("window_start", F.explode(F.array(*[F.lit(f) for f in FEATURES5])).alias("feature"))
+    res = (
+        grid.join(scored, ["window_start", "feature"], "left")
+        .join(late, "window_start", "left")
+        .select(
+            "window_start",
+            "feature",
+            F.coalesce(F.col("n_cur"), F.lit(0)).cast("long").alias("n_rows"),
+            F.coalesce(F.col("n_late"), F.lit(0)).cast("long").alias("n_late"),
+            "psi",
+        )
+    )
+    return res.withColumn("status", drift_status("psi"))
+
+
+def score_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every decoded message with the trained forest, as a stream with an exactly-once sink."""
+    from shiftlens.plans.models import FEATURES, fitted_model
+    from shiftlens.operators.models import score
+    from shiftlens.streaming.monitor import run_sink
+
+    model = fitted_model(spark, data_dir)  # loaded once for the whole stream
+    msgs = decode_messages(_stream_source(spark, data_dir))
+    ok = F.lit(True)
+    for f in FEATURES:
+        ok = ok & F.col(f).isNotNull()
+    scored = score(model, msgs.where(ok)).select("topic", "msg_partition", "msg_offset", "prediction", "confidence")
+    out = run_dir(spark, "score_feature_stream")
+    run_sink(scored, f"{out}/scores", f"{out}/checkpoint")
+    return spark.read.schema(
+        "topic string, msg_partition int, msg_offset long, prediction int, confidence double"
+    ).parquet(f"{out}/scores")

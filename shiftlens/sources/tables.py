@@ -85,9 +85,23 @@ def read_once(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.dropDuplicates(keys) if keys else df
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a table's folder as a stream, with its declared schema."""
+    """Read a table as a stream of its files, with its declared schema.
+
+    A table stored as a folder is streamed as that folder; a table stored as a
+    single file is streamed from its parent folder with a file-name filter.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
