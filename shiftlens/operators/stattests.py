@@ -120,17 +120,14 @@ def value_counts(base: DataFrame, cur: DataFrame, columns: Sequence[str]) -> Dat
     ).withColumnRenamed("feature", "column")
 
 
-def column_tests(
-    base: DataFrame,
-    cur: DataFrame,
-    columns: Sequence[str],
-    small_limit: int = SMALL_LIMIT,
-    p_threshold: float = P_THRESHOLD,
-    distance_threshold: float = DISTANCE_THRESHOLD,
-) -> DataFrame:
-    """One row per column: column, kind, method, n_base, n_cur, statistic, threshold, drifted.
+def all_statistics(base: DataFrame, cur: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every candidate statistic per column, whatever test its kind would pick.
 
-    A column with no values left on one side has a null statistic and is not drifted.
+    Columns: column, n_base, n_cur, k_base (distinct baseline values), ks,
+    wasserstein (scaled by the baseline population sd, at least 0.001), chi2,
+    unseen (current values absent from the baseline), z (absolute pooled
+    two-proportion z of the largest baseline value), js (Jensen-Shannon
+    distance, natural log).
     """
     vc = value_counts(base, cur, columns)
     sd = (
@@ -146,6 +143,7 @@ def column_tests(
         F.count_if(F.col("nb") > 0).alias("k_base"),
         F.max(F.when(F.col("nb") > 0, F.col("value"))).alias("_v1"),
     )
+    # one row per column: bounded by the column list, so it is broadcast
     j = cum.join(F.broadcast(tot), "column")
     nb, nc = F.col("n_base"), F.col("n_cur")
     fb, fc = F.col("cum_nb") / nb, F.col("cum_nc") / nc
@@ -167,13 +165,43 @@ def column_tests(
         F.sum(F.when(F.col("value") == F.col("_v1"), F.col("nb")).otherwise(0)).alias("x1"),
         F.sum(F.when(F.col("value") == F.col("_v1"), F.col("nc")).otherwise(0)).alias("x2"),
     )
-    s = (
-        F.broadcast(tot)
-        .join(stats, "column")
-        .join(sd, "column", "left")
-        .withColumn("kind", F.when(F.col("k_base") == 2, "binary").when(F.col("k_base") > 5, "continuous").otherwise("categorical"))
+    s = F.broadcast(tot).join(stats, "column").join(sd, "column", "left")
+    p1 = F.col("x1") / nb
+    p2 = F.col("x2") / nc
+    pooled = (F.col("x1") + F.col("x2")) / (nb + nc)
+    se = F.sqrt(pooled * (1 - pooled) * (F.lit(1.0) / nb + F.lit(1.0) / nc))
+    return s.select(
+        "column",
+        "n_base",
+        "n_cur",
+        "k_base",
+        "ks",
+        (F.col("area") / F.greatest(F.coalesce(F.col("sd"), F.lit(0.0)), F.lit(MIN_SD))).alias("wasserstein"),
+        F.coalesce(F.col("chi2"), F.lit(0.0)).alias("chi2"),
+        "unseen",
+        F.when(se > 0, F.abs(p1 - p2) / se).otherwise(F.lit(0.0)).alias("z"),
+        F.sqrt(F.greatest(F.col("js"), F.lit(0.0))).alias("js"),
+    )
+
+
+def column_tests(
+    base: DataFrame,
+    cur: DataFrame,
+    columns: Sequence[str],
+    small_limit: int = SMALL_LIMIT,
+    p_threshold: float = P_THRESHOLD,
+    distance_threshold: float = DISTANCE_THRESHOLD,
+) -> DataFrame:
+    """One row per column: column, kind, method, n_base, n_cur, statistic, threshold, drifted.
+
+    A column with no values left on one side has a null statistic and is not drifted.
+    """
+    s = all_statistics(base, cur, columns)
+    s = s.withColumn(
+        "kind", F.when(F.col("k_base") == 2, "binary").when(F.col("k_base") > 5, "continuous").otherwise("categorical")
     )
-    small = F.col("n_base") <= small_limit
+    nb, nc = F.col("n_base"), F.col("n_cur")
+    small = nb <= small_limit
     method = (
         F.when(small & (F.col("kind") == "continuous"), "ks")
         .when(small & (F.col("kind") == "binary"), "z")
@@ -182,17 +210,12 @@ def column_tests(
         .otherwise("jensenshannon")
     )
     s = s.withColumn("method", method)
-    p1 = F.col("x1") / nb
-    p2 = F.col("x2") / nc
-    pooled = (F.col("x1") + F.col("x2")) / (nb + nc)
-    se = F.sqrt(pooled * (1 - pooled) * (F.lit(1.0) / nb + F.lit(1.0) / nc))
-    z = F.when(se > 0, F.abs(p1 - p2) / se).otherwise(F.lit(0.0))
     stat = (
         F.when(F.col("method") == "ks", F.col("ks"))
-        .when(F.col("method") == "z", z)
-        .when(F.col("method") == "chisquare", F.coalesce(F.col("chi2"), F.lit(0.0)))
-        .when(F.col("method") == "wasserstein", F.col("area") / F.greatest(F.col("sd"), F.lit(MIN_SD)))
-        .otherwise(F.sqrt(F.greatest(F.col("js"), F.lit(0.0))))
+        .when(F.col("method") == "z", F.col("z"))
+        .when(F.col("method") == "chisquare", F.col("chi2"))
+        .when(F.col("method") == "wasserstein", F.col("wasserstein"))
+        .otherwise(F.col("js"))
     )
     empty = (F.coalesce(nb, F.lit(0)) == 0) | (F.coalesce(nc, F.lit(0)) == 0)
     s = s.withColumn("statistic", F.when(~empty, stat))
