@@ -210,16 +210,53 @@ def psi(
 ) -> DataFrame:
     """PSI of each feature (and group) of ``cur`` against ``base``.
 
+    Both sides are binned in one pass (the profile is attached once), counted
+    per (group, feature, bin) with map-side partial aggregation, and each
+    feature's bins are scored from a small map of its counts, so the full bin
+    grid is covered without joining a grid table.
+
     Output: by..., feature, n_buckets, n_base, n_cur, psi, status, status_code.
     """
     base_long = long_form(base, features, by)
     cur_long = long_form(cur, features, by)
     edges = make_edges(base_long, method, by, bins)
-    base_bins = profile_bins(base_long, edges, by, bins)
-    cur_counts = bin_counts(cur_long, edges, by, bins)
+    both = base_long.where(finite("value")).withColumn("_side", F.lit(0)).unionByName(
+        cur_long.withColumn("_side", F.lit(1))
+    )
+    j = attach_profile(both, edges, by)
+    b = bin_of(F.col("value"), F.col("edges"), F.col("n_buckets"), bins)
+    counts = j.groupBy(*by, "feature", b.alias("bin")).agg(
+        F.count_if(F.col("_side") == 0).alias("nb"), F.count_if(F.col("_side") == 1).alias("nc")
+    )
+    per = counts.groupBy(*by, "feature").agg(
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", F.struct("nb", "nc"))))
+        ).alias("_m"),
+        F.sum("nc").alias("n_cur"),
+    )
+    keys = [*by, "feature"]
+    out = join_keys(edges.select(*keys, F.col("n").alias("n_base"), "n_buckets"), per, keys)
     term_method = "equal_width" if method == "equal_width" else "quantile"
-    out = psi_per_feature(edges, base_bins, cur_counts, by, term_method)
-    return out.withColumn("status", drift_status("psi")).withColumn("status_code", status_code("psi"))
+    n_cur = F.coalesce(F.col("n_cur"), F.lit(0)).cast("long")
+
+    def add(acc, i):
+        cell = F.col("_m")[i]
+        p = F.coalesce(cell["nb"], F.lit(0)) / F.col("n_base")
+        q = F.coalesce(cell["nc"], F.lit(0)) / n_cur
+        return acc + term_expr(p, q, term_method)
+
+    total = F.when(
+        F.col("n_buckets") > 0,
+        F.aggregate(F.sequence(F.lit(0), F.col("n_buckets") - 1), F.lit(0.0), add),
+    ).otherwise(F.lit(0.0))
+    psi_col = F.when((n_cur == 0) | (F.col("n_base") == 0), F.lit(None).cast("double")).otherwise(total)
+    return out.select(
+        *keys,
+        "n_buckets",
+        F.col("n_base").cast("long").alias("n_base"),
+        n_cur.alias("n_cur"),
+        psi_col.alias("psi"),
+    ).withColumn("status", drift_status("psi")).withColumn("status_code", status_code("psi"))
 
 
 def rank_bucket_sizes(n: Column, buckets: int) -> list[Column]:

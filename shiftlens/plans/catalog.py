@@ -97,3 +97,51 @@ def model_drift_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog_io.upsert_drift(snap, out, f"{run}/catalog")
     catalog_io.append_drift_events(out, f"{run}/model_events")
     return out
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+
+LATEST_VERSION_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id) * FROM model_events)
+SELECT model_name,
+       arg_max(version, [split_part(version, '.', 1)::INT, split_part(version, '.', 2)::INT, split_part(version, '.', 3)::INT]) AS latest_version,
+       count(DISTINCT version)::INT AS n_versions
+FROM ev GROUP BY model_name
+"""
+
+MODEL_STATE_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id) * FROM model_events),
+st AS (
+  SELECT model_name, version, event_ts, event_id,
+         CASE event_type
+           WHEN 'model_registered' THEN 'registered'
+           WHEN 'model_deployed' THEN 'deployed_' || coalesce(environment, 'production')
+           WHEN 'model_promoted' THEN 'promoted_' || coalesce(promotion_level, 'staging')
+         END AS status
+  FROM ev
+)
+SELECT model_name, version, arg_max({'s': status, 't': event_ts}, (event_ts, event_id)).s AS status,
+       arg_max({'s': status, 't': event_ts}, (event_ts, event_id)).t AS status_ts
+FROM st WHERE status IS NOT NULL GROUP BY model_name, version
+"""
+
+RETRAIN_DECISION_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id) * FROM model_events),
+names AS (SELECT DISTINCT model_name FROM ev),
+latest AS (
+  SELECT model_name, arg_max({'v': version, 'p': avg_psi}, (event_ts, event_id)) AS e
+  FROM ev WHERE event_type = 'drift_evaluated' GROUP BY model_name
+)
+SELECT n.model_name, l.e.v AS latest_version, l.e.p AS latest_psi, coalesce(l.e.p > 0.1, false) AS retrain
+FROM names n LEFT JOIN latest l USING (model_name)
+"""
+
+MODEL_TYPE_COUNTS_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id) * FROM model_events),
+versions AS (
+  SELECT model_name, version,
+         arg_min({'t': model_type}, (event_ts, event_id)) FILTER (WHERE event_type = 'model_registered') AS r
+  FROM ev GROUP BY model_name, version
+)
+SELECT r.t AS model_type, count(*) AS n_versions FROM versions GROUP BY r.t
+"""

@@ -240,3 +240,98 @@ def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return prepare.drop_incomplete(read_table(spark, data_dir, "baseline_rows"))
+
+
+# Reference SQL (DuckDB, tables as views under their names): the same answers
+# written as plain queries, used by the tests to check the Spark jobs.
+
+PSI_EQUAL_WIDTH_SQL = """
+WITH base AS (SELECT DISTINCT ON (row_id) * FROM baseline_rows),
+bl AS (
+  UNPIVOT (SELECT feature1, feature2, feature3, feature4 FROM base)
+  ON feature1, feature2, feature3, feature4 INTO NAME feature VALUE value
+),
+stats AS (
+  SELECT feature, count(*) AS n, min(value) AS lo0, max(value) AS hi0
+  FROM bl WHERE isfinite(value) GROUP BY feature
+),
+edges AS (
+  SELECT feature, n,
+         CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+         CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi
+  FROM stats
+),
+cur AS (
+  UNPIVOT (SELECT feature1, feature2, feature3, feature4 FROM current_rows)
+  ON feature1, feature2, feature3, feature4 INTO NAME feature VALUE value
+),
+binned AS (
+  SELECT 0 AS side, b.feature, b.value, e.lo, e.hi FROM bl b JOIN edges e USING (feature) WHERE isfinite(b.value)
+  UNION ALL
+  SELECT 1 AS side, c.feature, c.value, e.lo, e.hi FROM cur c JOIN edges e USING (feature)
+),
+counted AS (
+  SELECT side, feature,
+         list_sum(list_transform(range(1, 10), lambda i: CASE WHEN value >= i * ((hi - lo) / 10.0) + lo THEN 1 ELSE 0 END)) AS bin,
+         count(*) AS cnt
+  FROM binned WHERE isfinite(value) AND value >= lo AND value <= hi
+  GROUP BY ALL
+),
+grid AS (SELECT feature, n, range AS bin FROM edges, range(10)),
+n_cur AS (SELECT count(*) AS n_cur FROM current_rows),
+terms AS (
+  SELECT g.feature, g.n,
+         coalesce(b.cnt, 0) / g.n AS p,
+         coalesce(c.cnt, 0) / (SELECT n_cur FROM n_cur) AS q
+  FROM grid g
+  LEFT JOIN counted b ON b.side = 0 AND b.feature = g.feature AND b.bin = g.bin
+  LEFT JOIN counted c ON c.side = 1 AND c.feature = g.feature AND c.bin = g.bin
+)
+SELECT feature, any_value(n) AS n_base, (SELECT n_cur FROM n_cur) AS n_cur,
+       sum((p - q) * ln((p + 1e-6) / (q + 1e-6))) AS psi
+FROM terms GROUP BY feature
+"""
+
+MISSING_VALUE_COUNTS_SQL = """
+WITH b AS (
+  SELECT 'baseline_rows' AS table_name, count(*) AS n_rows,
+         count(*) FILTER (WHERE row_id IS NULL) AS row_id,
+         count(*) FILTER (WHERE source_key IS NULL) AS source_key,
+         count(*) FILTER (WHERE captured_at IS NULL) AS captured_at,
+         count(*) FILTER (WHERE feature1 IS NULL OR isnan(feature1)) AS feature1,
+         count(*) FILTER (WHERE feature2 IS NULL OR isnan(feature2)) AS feature2,
+         count(*) FILTER (WHERE feature3 IS NULL OR isnan(feature3)) AS feature3,
+         count(*) FILTER (WHERE feature4 IS NULL OR isnan(feature4)) AS feature4,
+         count(*) FILTER (WHERE feature5 IS NULL OR isnan(feature5)) AS feature5,
+         count(*) FILTER (WHERE target IS NULL) AS target
+  FROM baseline_rows
+),
+c AS (
+  SELECT 'current_rows' AS table_name, count(*) AS n_rows,
+         count(*) FILTER (WHERE row_id IS NULL) AS row_id,
+         count(*) FILTER (WHERE source_key IS NULL) AS source_key,
+         count(*) FILTER (WHERE batch_date IS NULL) AS batch_date,
+         count(*) FILTER (WHERE captured_at IS NULL) AS captured_at,
+         count(*) FILTER (WHERE feature1 IS NULL OR isnan(feature1)) AS feature1,
+         count(*) FILTER (WHERE feature2 IS NULL OR isnan(feature2)) AS feature2,
+         count(*) FILTER (WHERE feature3 IS NULL OR isnan(feature3)) AS feature3,
+         count(*) FILTER (WHERE feature4 IS NULL OR isnan(feature4)) AS feature4,
+         count(*) FILTER (WHERE feature6 IS NULL OR isnan(feature6)) AS feature6,
+         count(*) FILTER (WHERE target IS NULL) AS target
+  FROM current_rows
+),
+lb AS (UNPIVOT b ON COLUMNS(* EXCLUDE (table_name, n_rows)) INTO NAME "column" VALUE n_missing),
+lc AS (UNPIVOT c ON COLUMNS(* EXCLUDE (table_name, n_rows)) INTO NAME "column" VALUE n_missing),
+l AS (SELECT * FROM lb UNION ALL SELECT * FROM lc)
+SELECT table_name, "column", n_rows, n_missing FROM l
+UNION ALL
+SELECT table_name, '*' AS "column", any_value(n_rows), sum(n_missing) FROM l GROUP BY table_name
+"""
+
+COMPLETE_ROWS_SQL = """
+SELECT * FROM baseline_rows
+WHERE row_id IS NOT NULL AND source_key IS NOT NULL AND captured_at IS NOT NULL
+  AND feature1 IS NOT NULL AND NOT isnan(feature1) AND feature2 IS NOT NULL AND NOT isnan(feature2)
+  AND feature3 IS NOT NULL AND NOT isnan(feature3) AND feature4 IS NOT NULL AND NOT isnan(feature4)
+  AND feature5 IS NOT NULL AND NOT isnan(feature5) AND target IS NOT NULL
+"""

@@ -21,6 +21,15 @@ def samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.prepare_samples(read_table(spark, data_dir, "metric_samples"))
 
 
+def prepared_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples deduplicated and keyed once, written to the shared checkpoint folder.
+
+    Rule evaluation reads the samples once per rule shape; writing them once
+    keeps the label parsing and deduplication out of every branch.
+    """
+    return cut_lineage(samples(spark, data_dir))
+
+
 def rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rule_specs")
 
@@ -98,7 +107,7 @@ def stalled_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.rule_alerts(samples(spark, data_dir), rules(spark, data_dir))
+    return A.rule_alerts(prepared_samples(spark, data_dir), rules(spark, data_dir))
 
 
 def _firing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +132,22 @@ def group_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule's firing episodes, inhibited, routed, grouped and scheduled."""
     routes = read_table(spark, data_dir, "alert_routes")
-    firing = A.rule_alerts(samples(spark, data_dir), rules(spark, data_dir)).where(F.col("fired_at").isNotNull())
+    firing = A.rule_alerts(prepared_samples(spark, data_dir), rules(spark, data_dir)).where(F.col("fired_at").isNotNull())
     # the episodes feed three more steps: materialise them once
     firing = cut_lineage(firing)
     kept = A.inhibit_alerts(firing)
     routed = A.route_alerts(kept, routes)
     return A.group_notifications(routed, routes)
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+# The sample labels are stored as compact JSON with sorted keys, so equal label
+# sets have equal text.
+
+SERIES_RATIO_SQL = """
+WITH s AS (SELECT DISTINCT ON (metric, labels, sample_ts) * FROM metric_samples),
+l AS (SELECT labels, sample_ts, value FROM s WHERE metric = 'node_memory_MemAvailable_bytes'),
+r AS (SELECT labels, sample_ts, value FROM s WHERE metric = 'node_memory_MemTotal_bytes')
+SELECT l.labels, l.sample_ts, CASE WHEN r.value = 0 THEN NULL ELSE l.value / r.value END AS ratio
+FROM l JOIN r USING (labels, sample_ts)
+"""

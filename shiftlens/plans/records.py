@@ -195,3 +195,35 @@ def feature_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     back = csv_io.csv_scan(spark, path)
     types = {"row_id": "long", "source_key": "string", **{f: "double" for f in FEATURES5}, "target": "int"}
     return back.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+
+PSI_STATUS_LABELS_SQL = """
+WITH d AS (
+  SELECT record_id, json_extract_string(attrs, '$.feature') AS feature,
+         json_extract_string(attrs, '$.model_name') AS model_name,
+         TRY_CAST(json_extract_string(attrs, '$.psi_score') AS DOUBLE) AS psi
+  FROM ops_records WHERE kind = 'drift'
+)
+SELECT record_id, feature, model_name, psi,
+       CASE WHEN psi IS NULL OR isnan(psi) THEN NULL WHEN psi < 0.1 THEN 'No Drift'
+            WHEN psi < 0.25 THEN 'Possible Drift' ELSE 'Likely Drift' END AS status,
+       CASE WHEN psi IS NULL OR isnan(psi) THEN -1 WHEN psi < 0.1 THEN 0
+            WHEN psi < 0.25 THEN 1 ELSE 2 END AS status_code
+FROM d
+"""
+
+CONFIDENCE_BY_VERSION_SQL = """
+WITH p AS (SELECT DISTINCT ON (pred_id) * FROM predictions),
+t AS (
+  SELECT *, CAST(TRY_CAST(replace(event_time, 'Z', '') AS TIMESTAMP) AS DATE) AS day FROM p
+)
+SELECT model_name, model_version, day,
+       count(*) AS n_predictions,
+       count(*) FILTER (WHERE confidence IS NOT NULL AND NOT isnan(confidence)) AS n_with_confidence,
+       avg(confidence) FILTER (WHERE confidence IS NOT NULL AND NOT isnan(confidence)) AS mean_confidence,
+       (count(*) FILTER (WHERE confidence < 0.7)) / nullif(count(*) FILTER (WHERE confidence IS NOT NULL AND NOT isnan(confidence)), 0) AS low_share,
+       (count(*) FILTER (WHERE prediction = 1)) / count(*) AS positive_share
+FROM t GROUP BY ALL
+"""

@@ -18,7 +18,7 @@ from shiftlens.operators.combine import one_row
 from shiftlens.operators.profile import bin_of, equal_width_edges, long_form
 from shiftlens.operators.psi import profile_bins
 from shiftlens.operators.ranking import number_rows
-from shiftlens.session import run_dir, use_utc
+from shiftlens.session import cut_lineage, run_dir, use_utc
 from shiftlens.sources.messages import decode_messages, reject_messages
 from shiftlens.sources.tables import FEATURES5, read_once, read_table
 
@@ -36,10 +36,18 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numbered(spark: SparkSession, data_dir: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted messages numbered in arrival order (per key when ``by`` is given).
+
+    The decoded messages are written once to the shared checkpoint folder
+    before numbering (JSON is parsed once, and the numbering reads them several
+    times), and the numbered table is written too, cutting the lineage that
+    every window job reads from.
+    """
     msgs = decoded(spark, data_dir)
     if by:
         msgs = msgs.where(F.col(by[0]).isNotNull())
-    return number_rows(msgs, ORDER, list(by), name="seq")
+    msgs = cut_lineage(msgs)
+    return cut_lineage(number_rows(msgs, ORDER, list(by), name="seq"))
 
 
 def baseline_profile(spark: SparkSession, data_dir: str, features=FEATURES5) -> tuple[DataFrame, DataFrame]:
@@ -372,3 +380,22 @@ def score_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(
         "topic string, msg_partition int, msg_offset long, prediction int, confidence double"
     ).parquet(f"{out}/scores")
+
+
+# Reference SQL (DuckDB, tables as views under their names), used by the tests.
+
+CONSUMER_LAG_SQL = """
+WITH ends AS (
+  SELECT topic, msg_partition, max(msg_offset) + 1 AS end_offset FROM feature_messages GROUP BY ALL
+),
+groups AS (SELECT DISTINCT group_id FROM consumer_offsets),
+latest AS (
+  SELECT group_id, topic, msg_partition,
+         arg_max(committed_offset, (committed_at, committed_offset)) AS committed_offset
+  FROM consumer_offsets GROUP BY ALL
+)
+SELECT g.group_id, e.topic, e.msg_partition, e.end_offset, l.committed_offset,
+       e.end_offset - coalesce(l.committed_offset, 0) AS lag
+FROM ends e CROSS JOIN groups g
+LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = e.topic AND l.msg_partition = e.msg_partition
+"""

@@ -45,10 +45,11 @@ def _text(df: DataFrame) -> DataFrame:
     obj = F.from_json(txt, "map<string,string>", JSON_OPTIONS)
     trimmed = F.trim(txt)
     looks_object = trimmed.startswith("{") & trimmed.endswith("}")
+    # the reason refers to the parsed column, so the text is parsed once
     reason = (
         F.when(F.col("msg_value").isNull(), F.lit("null_value"))
         .when(~F.expr("is_valid_utf8(cast(msg_value as string))"), F.lit("bad_encoding"))
-        .when(obj.isNull() | ~looks_object, F.lit("not_object"))
+        .when(F.col("_obj").isNull() | ~looks_object, F.lit("not_object"))
     )
     return df.withColumn("_obj", obj).withColumn("_reason", reason)
 
