@@ -67,9 +67,20 @@ def _integer(obj: Column, key: str) -> Column:
     return F.when(d == F.floor(d), d.cast("int"))
 
 
-def decode_messages(raw: DataFrame, features: Sequence[str] = FEATURES5, label: str = "target") -> DataFrame:
+def parse_messages(raw: DataFrame) -> DataFrame:
+    """The envelope plus the parsed object and the reject reason (null when accepted).
+
+    Parse once and derive both :func:`decode_messages` and
+    :func:`reject_messages` from it (pass ``parsed=True``) when both are needed.
+    """
+    return _text(raw)
+
+
+def decode_messages(
+    raw: DataFrame, features: Sequence[str] = FEATURES5, label: str = "target", parsed: bool = False
+) -> DataFrame:
     """Accepted messages as typed rows (see the module docstring)."""
-    t = _text(raw).where(F.col("_reason").isNull())
+    t = (raw if parsed else _text(raw)).where(F.col("_reason").isNull())
     obj = F.col("_obj")
     ts_text = obj.getItem("timestamp")
     event_ts = F.when(~F.map_contains_key(obj, "timestamp"), F.col("msg_ts")).otherwise(
@@ -88,9 +99,9 @@ def decode_messages(raw: DataFrame, features: Sequence[str] = FEATURES5, label:
     return t.select(*cols)
 
 
-def reject_messages(raw: DataFrame) -> DataFrame:
+def reject_messages(raw: DataFrame, parsed: bool = False) -> DataFrame:
     """Messages that cannot be decoded, with the reason and the value's byte length."""
-    return _text(raw).where(F.col("_reason").isNotNull()).select(
+    return (raw if parsed else _text(raw)).where(F.col("_reason").isNotNull()).select(
         *ENVELOPE,
         "msg_ts",
         F.col("_reason").alias("reason"),
