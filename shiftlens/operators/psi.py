@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlens.functions.status import drift_status, finite, status_code
+from shiftlens.session import cut_lineage
 from shiftlens.operators.profile import (
     approx_quantile_edges,
     bin_of,
@@ -219,7 +220,8 @@ def psi(
     """
     base_long = long_form(base, features, by)
     cur_long = long_form(cur, features, by)
-    edges = make_edges(base_long, method, by, bins)
+    # the profile is small and read twice below: store it once
+    edges = cut_lineage(make_edges(base_long, method, by, bins))
     both = base_long.where(finite("value")).withColumn("_side", F.lit(0)).unionByName(
         cur_long.withColumn("_side", F.lit(1))
     )

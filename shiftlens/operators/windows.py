@@ -83,28 +83,39 @@ def count_windows(
     )
 
 
+def profile_shares(base_bins: DataFrame) -> DataFrame:
+    """One row per feature with its baseline shares as an array indexed by bin."""
+    ps = base_bins.groupBy("feature").agg(F.array_sort(F.collect_list(F.struct("bin", "share"))).alias("_ps"))
+    return ps.select("feature", F.transform("_ps", lambda x: x["share"]).alias("_p"))
+
+
 def score_groups(
     base_bins: DataFrame, counts: DataFrame, keys: Sequence[str], method: str = "equal_width"
 ) -> DataFrame:
     """PSI per (keys..., feature) from grouped bin counts and one ungrouped baseline profile.
 
-    ``counts`` has keys..., feature, bin (null for rows in no bin), count.  The
-    baseline grid (features x bins) is bounded by the feature list and is
-    broadcast.  Output: keys..., feature, n_cur, psi, status.
+    ``counts`` has keys..., feature, bin (null for rows in no bin), count.  Each
+    group's bins are gathered into a small map and scored against the
+    feature's baseline shares (one row per feature, broadcast), covering the
+    full bin grid without a grid join.  Output: keys..., feature, n_cur, psi, status.
     """
-    n_cur = counts.groupBy(*keys, "feature").agg(F.sum("count").alias("n_cur"))
-    grid = base_bins.select("feature", "bin", F.col("share").alias("p"))
-    per = n_cur.join(F.broadcast(grid), "feature")
-    per = per.join(counts.where(F.col("bin").isNotNull()), [*keys, "feature", "bin"], "left")
-    q = F.coalesce(F.col("count"), F.lit(0)) / F.col("n_cur")
-    sums = per.groupBy(*keys, "feature").agg(F.sum(term_expr(F.col("p"), q, method)).alias("psi"))
-    has_profile = base_bins.select("feature").distinct().withColumn("_has", F.lit(True))
-    out = (
-        n_cur.join(sums, [*keys, "feature"], "left")
-        .join(F.broadcast(has_profile), "feature", "left")
-        .withColumn("psi", F.when(F.col("_has") & (F.col("n_cur") > 0), F.coalesce(F.col("psi"), F.lit(0.0))))
+    per = counts.groupBy(*keys, "feature").agg(
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", "count")))
+        ).alias("_m"),
+        F.sum("count").alias("n_cur"),
+    )
+    j = per.join(F.broadcast(profile_shares(base_bins)), "feature", "left")
+
+    def add(acc, i):
+        q = F.coalesce(F.col("_m")[i], F.lit(0)) / F.col("n_cur")
+        return acc + term_expr(F.col("_p")[i], q, method)
+
+    total = F.aggregate(F.sequence(F.lit(0), F.size("_p") - 1), F.lit(0.0), add)
+    psi = F.when(F.col("_p").isNull() | (F.size("_p") == 0) | (F.col("n_cur") <= 0), F.lit(None).cast("double")).otherwise(
+        total
     )
-    return out.select(*keys, "feature", F.col("n_cur").cast("long"), "psi", drift_status("psi").alias("status"))
+    return j.select(*keys, "feature", F.col("n_cur").cast("long"), psi.alias("psi"), drift_status(psi).alias("status"))
 
 
 def pane_stats(seq_rows: DataFrame, size: int, every: int, by: Sequence[str] = (), seq: str = "seq", ts: str = "msg_ts") -> DataFrame:
@@ -167,9 +178,8 @@ def checks_from_panes(
             F.col("_after").isNull() | (F.col("last_seq") > F.col("_after"))
         ).drop("_after")
     cexp = bins.select(*by, "feature", "bin", "count", F.explode(_pane_checks("pane", g, size, every)).alias("check_no"))
-    counts = cexp.join(checks.select(*by, "check_no"), [*by, "check_no"], "left_semi").groupBy(
-        *by, "check_no", "feature", "bin"
-    ).agg(F.sum("count").alias("count"))
+    counts = cexp.groupBy(*by, "check_no", "feature", "bin").agg(F.sum("count").alias("count"))
+    # windows that are incomplete or too small drop out in the join with the checks
     scored = score_groups(base_bins, counts, [*by, "check_no"])
     out = scored.join(checks, [*by, "check_no"])
     w = Window.partitionBy(*by, "check_no")

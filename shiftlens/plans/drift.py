@@ -20,7 +20,7 @@ from shiftlens.operators.profile import (
     long_form,
 )
 from shiftlens.operators.ranking import number_rows
-from shiftlens.session import run_dir, use_utc
+from shiftlens.session import cut_lineage, run_dir, use_utc
 from shiftlens.sources.tables import FEATURES5, read_once, read_table
 
 BINS = 10
@@ -151,8 +151,8 @@ def psi_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily PSI of each feature against the fixed baseline profile."""
     base, cur, feats = load_pair(spark, data_dir)
     base_long = long_form(base, feats)
-    edges = equal_width_edges(base_long, bins=BINS)
-    base_bins = psi_ops.profile_bins(base_long, edges, max_buckets=BINS)
+    edges = cut_lineage(equal_width_edges(base_long, bins=BINS))
+    base_bins = cut_lineage(psi_ops.profile_bins(base_long, edges, max_buckets=BINS))
     return daily_psi(edges, base_bins, long_form(cur, feats, ["batch_date"]), "batch_date")
 
 
@@ -164,31 +164,9 @@ def daily_psi(edges: DataFrame, base_bins: DataFrame, cur_long: DataFrame, perio
     counts = joined.groupBy(period, "feature", bin_of(F.col("value"), F.col("edges"), F.col("n_buckets"), BINS).alias("bin")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    return score_periods(base_bins, counts, period)
-
-
-def score_periods(base_bins: DataFrame, counts: DataFrame, period: str, method: str = "equal_width") -> DataFrame:
-    """PSI per (period, feature) from per-period bin counts and one baseline profile.
-
-    The baseline grid (features x bins, a bounded table) is broadcast and joined
-    to each period's totals, so every period is scored on the full grid.
-    """
-    n_cur = counts.groupBy(period, "feature").agg(F.sum("count").alias("n_cur"))
-    grid = base_bins.select("feature", "bin", F.col("share").alias("p"))
-    per = n_cur.join(F.broadcast(grid), "feature")
-    in_bins = counts.where(F.col("bin").isNotNull())
-    per = per.join(in_bins, [period, "feature", "bin"], "left")
-    q = F.coalesce(F.col("count"), F.lit(0)) / F.col("n_cur")
-    terms = per.withColumn("term", psi_ops.term_expr(F.col("p"), q, method))
-    sums = terms.groupBy(period, "feature").agg(F.sum("term").alias("psi"))
-    out = n_cur.join(sums, [period, "feature"], "left").withColumn(
-        "psi", F.when(F.col("n_cur") > 0, F.coalesce(F.col("psi"), F.lit(0.0)))
-    )
-    has_profile = base_bins.select("feature").distinct()
-    out = out.join(F.broadcast(has_profile.withColumn("_has", F.lit(True))), "feature", "left").withColumn(
-        "psi", F.when(F.col("_has"), F.col("psi"))
-    )
-    return out.select(period, "feature", F.col("n_cur").cast("long"), "psi", drift_status("psi").alias("status"))
+    from shiftlens.operators.windows import score_groups
+
+    return score_groups(base_bins, counts, [period])
 
 
 def psi_by_source_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from shiftlens.functions.status import NO_DRIFT, drift_status, status_code
 from shiftlens.operators import windows
 from shiftlens.operators.profile import bin_of, equal_width_edges, long_form
 from shiftlens.operators.psi import profile_bins, psi as psi_of
-from shiftlens.session import run_dir, use_utc
+from shiftlens.session import cut_lineage, run_dir, use_utc
 from shiftlens.sources import csv_io
 from shiftlens.sources.messages import encode_feature_messages, json_number, json_object, json_string, write_messages
 from shiftlens.sources.tables import FEATURES5, read_once, read_table
@@ -145,8 +145,8 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     base = read_once(spark, data_dir, "baseline_rows").withColumn("prediction", F.col("target").cast("double"))
     feats = [*FEATURES5, "prediction"]
     base_long = long_form(base, feats)
-    edges = equal_width_edges(base_long, bins=10)
-    base_bins = profile_bins(base_long, edges, max_buckets=10)
+    edges = cut_lineage(equal_width_edges(base_long, bins=10))
+    base_bins = cut_lineage(profile_bins(base_long, edges, max_buckets=10))
     fm = F.from_json("features", "map<string,string>")
     cur = p.select(
         "model_name",

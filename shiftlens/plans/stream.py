@@ -51,11 +51,15 @@ def numbered(spark: SparkSession, data_dir: str, by: tuple[str, ...] = ()) -> Da
 
 
 def baseline_profile(spark: SparkSession, data_dir: str, features=FEATURES5) -> tuple[DataFrame, DataFrame]:
-    """Equal-width edges and binned shares of the baseline (once per row_id)."""
+    """Equal-width edges and binned shares of the baseline (once per row_id).
+
+    The profile is computed once and stored (a few rows per feature), so every
+    window, check and micro-batch scores against the same stored table.
+    """
     base = read_once(spark, data_dir, "baseline_rows")
     base_long = long_form(base, list(features))
-    edges = equal_width_edges(base_long, bins=BINS)
-    return edges, profile_bins(base_long, edges, max_buckets=BINS)
+    edges = cut_lineage(equal_width_edges(base_long, bins=BINS))
+    return edges, cut_lineage(profile_bins(base_long, edges, max_buckets=BINS))
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
