@@ -145,3 +145,25 @@ versions AS (
 )
 SELECT r.t AS model_type, count(*) AS n_versions FROM versions GROUP BY r.t
 """
+
+CATALOG_STATS_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id) * FROM model_events),
+st AS (
+  SELECT *, CASE event_type
+           WHEN 'model_registered' THEN 'registered'
+           WHEN 'model_deployed' THEN 'deployed_' || coalesce(environment, 'production')
+           WHEN 'model_promoted' THEN 'promoted_' || coalesce(promotion_level, 'staging')
+         END AS status
+  FROM ev
+),
+versions AS (
+  SELECT model_name, version,
+         arg_min({'a': accuracy}, (event_ts, event_id)) FILTER (WHERE event_type = 'model_registered') AS r,
+         arg_max({'s': status}, (event_ts, event_id)) FILTER (WHERE status IS NOT NULL) AS s
+  FROM st GROUP BY model_name, version
+)
+SELECT count(*) AS n_versions,
+       count(*) FILTER (WHERE contains(s.s, 'deployed')) AS n_deployed,
+       avg(r.a) AS mean_accuracy
+FROM versions
+"""

@@ -313,3 +313,75 @@ WHERE row_id IS NOT NULL AND source_key IS NOT NULL AND captured_at IS NOT NULL
   AND feature3 IS NOT NULL AND NOT isnan(feature3) AND feature4 IS NOT NULL AND NOT isnan(feature4)
   AND feature5 IS NOT NULL AND NOT isnan(feature5) AND target IS NOT NULL
 """
+
+RANK_BUCKETS_SQL = """
+WITH base AS (SELECT DISTINCT ON (row_id) * FROM baseline_rows),
+v AS (SELECT row_id, feature1 AS value FROM base WHERE feature1 IS NOT NULL AND NOT isnan(feature1)),
+r AS (SELECT row_id, value, row_number() OVER (ORDER BY value, row_id) AS rank, count(*) OVER () AS n FROM v)
+SELECT row_id, value, rank,
+       CASE WHEN n = 1 THEN 0 ELSE greatest(((rank - 1) * 10 + n - 2) // (n - 1) - 1, 0) END::INT AS bucket
+FROM r
+"""
+
+FEATURE_LONG_FORM_SQL = """
+WITH base AS (SELECT DISTINCT ON (row_id) * FROM baseline_rows)
+SELECT row_id, feature, value, target
+FROM (SELECT row_id, target, feature1, feature2, feature3, feature4, feature5 FROM base)
+UNPIVOT INCLUDE NULLS (value FOR feature IN (feature1, feature2, feature3, feature4, feature5))
+"""
+
+PSI_TIMELINE_SQL = """
+WITH base AS (SELECT DISTINCT ON (row_id) * FROM baseline_rows),
+bl AS (
+  UNPIVOT (SELECT feature1, feature2, feature3, feature4 FROM base)
+  ON feature1, feature2, feature3, feature4 INTO NAME feature VALUE value
+),
+stats AS (
+  SELECT feature, count(*) AS n, min(value) AS lo0, max(value) AS hi0
+  FROM bl WHERE isfinite(value) GROUP BY feature
+),
+edges AS (
+  SELECT feature, n,
+         CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+         CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi
+  FROM stats
+),
+bin_of AS (
+  SELECT 0 AS side, NULL::DATE AS batch_date, b.feature, b.value, e.lo, e.hi FROM bl b JOIN edges e USING (feature)
+  UNION ALL
+  SELECT 1, c.batch_date, c.feature, c.value, e.lo, e.hi
+  FROM (
+    SELECT * FROM (SELECT batch_date, feature1, feature2, feature3, feature4 FROM current_rows)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (feature1, feature2, feature3, feature4))
+  ) c
+  JOIN edges e USING (feature)
+),
+counted AS (
+  SELECT side, batch_date, feature,
+         list_sum(list_transform(range(1, 10), lambda i: CASE WHEN value >= i * ((hi - lo) / 10.0) + lo THEN 1 ELSE 0 END)) AS bin,
+         count(*) AS cnt
+  FROM bin_of WHERE isfinite(value) AND value >= lo AND value <= hi
+  GROUP BY ALL
+),
+days AS (
+  SELECT batch_date, feature, count(*) AS n_cur
+  FROM (SELECT batch_date, feature1, feature2, feature3, feature4 FROM current_rows)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (feature1, feature2, feature3, feature4))
+  GROUP BY ALL
+),
+terms AS (
+  SELECT d.batch_date, d.feature, d.n_cur,
+         coalesce(b.cnt, 0) / e.n AS p, coalesce(c.cnt, 0) / d.n_cur AS q
+  FROM days d JOIN edges e USING (feature) CROSS JOIN range(10) g(bin)
+  LEFT JOIN counted b ON b.side = 0 AND b.feature = d.feature AND b.bin = g.bin
+  LEFT JOIN counted c ON c.side = 1 AND c.batch_date = d.batch_date AND c.feature = d.feature AND c.bin = g.bin
+),
+scored AS (
+  SELECT batch_date, feature, any_value(n_cur) AS n_cur, sum((p - q) * ln((p + 1e-6) / (q + 1e-6))) AS psi
+  FROM terms GROUP BY batch_date, feature
+)
+SELECT batch_date, feature, n_cur, psi,
+       CASE WHEN psi IS NULL THEN NULL WHEN psi < 0.1 THEN 'No Drift' WHEN psi < 0.25 THEN 'Possible Drift'
+            ELSE 'Likely Drift' END AS status
+FROM scored
+"""

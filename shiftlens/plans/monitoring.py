@@ -151,3 +151,19 @@ r AS (SELECT labels, sample_ts, value FROM s WHERE metric = 'node_memory_MemTota
 SELECT l.labels, l.sample_ts, CASE WHEN r.value = 0 THEN NULL ELSE l.value / r.value END AS ratio
 FROM l JOIN r USING (labels, sample_ts)
 """
+
+THRESHOLD_BREACHES_SQL = """
+WITH s0 AS (SELECT DISTINCT ON (metric, labels, sample_ts) * FROM metric_samples),
+-- NaN is tested on the text form: parquet statistics omit NaN, and a plain
+-- isnan filter on the scan can be folded away from them
+s AS (SELECT * FROM s0 WHERE lower(CAST(value AS VARCHAR)) NOT IN ('nan', '-nan')),
+r AS (SELECT * FROM rule_specs WHERE shape = 'gauge'),
+m AS (
+  SELECT r.rule_name, s.metric, s.labels, s.sample_ts, s.value, r.op, r.threshold, r.matchers
+  FROM s JOIN r ON s.metric = r.metric
+)
+SELECT rule_name, metric, labels, sample_ts, value FROM m
+WHERE coalesce(list_bool_and(list_transform(json_keys(matchers),
+        lambda k: coalesce(json_extract_string(labels, '$."' || k || '"') = json_extract_string(matchers, '$."' || k || '"'), false))), true)
+  AND CASE op WHEN '>' THEN value > threshold WHEN '<' THEN value < threshold WHEN '==' THEN value = threshold ELSE false END
+"""

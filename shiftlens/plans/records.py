@@ -227,3 +227,17 @@ SELECT model_name, model_version, day,
        (count(*) FILTER (WHERE prediction = 1)) / count(*) AS positive_share
 FROM t GROUP BY ALL
 """
+
+DRIFT_LOG_ROWS_SQL = """
+WITH d AS (
+  SELECT record_id, recorded_at,
+         json_extract_string(attrs, '$.feature') AS feature,
+         TRY_CAST(json_extract_string(attrs, '$.psi_score') AS DOUBLE) AS psi
+  FROM ops_records WHERE kind = 'drift'
+)
+SELECT record_id,
+       strftime(recorded_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS logged_at,
+       round_even(CAST(CAST(psi AS VARCHAR) AS DECIMAL(38, 18)), 4)::DOUBLE AS psi_score,
+       CASE WHEN psi < 0.1 THEN 'No Drift' WHEN psi < 0.25 THEN 'Possible Drift' ELSE 'Likely Drift' END AS drift_status
+FROM d WHERE feature = 'overall' AND psi IS NOT NULL AND NOT isnan(psi)
+"""
