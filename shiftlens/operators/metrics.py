@@ -268,6 +268,32 @@ def grid_lookup(samples: DataFrame, keys: Sequence[str], step_s: int = STEP_S, l
     )
 
 
+def sample_series(
+    samples: DataFrame,
+    metric: str,
+    matchers: dict[str, str] | None = None,
+    step_s: int = STEP_S,
+    lookback_s: int = LOOKBACK_S,
+    start=None,
+    end=None,
+) -> DataFrame:
+    """Series of ``metric`` whose labels equal ``matchers``: latest value at each grid step.
+
+    ``samples`` come from :func:`prepare_samples`.  Output: metric, labels,
+    step_ts, value; ``start`` / ``end`` (timestamps) narrow the steps.
+    """
+    s = samples.where(F.col("metric") == metric)
+    for k, v in (matchers or {}).items():
+        s = s.where(F.col("_lm").getItem(k) == F.lit(v))
+    got = grid_lookup(s.select("metric", "labels", "_us", "value"), ["metric", "labels"], step_s, lookback_s)
+    out = got.select("metric", "labels", F.timestamp_micros("step_us").alias("step_ts"), "value")
+    if start is not None:
+        out = out.where(F.col("step_ts") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        out = out.where(F.col("step_ts") <= F.lit(end).cast("timestamp"))
+    return out
+
+
 def pair_deltas(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the previous sample's time and value, and the counter growth of that pair.
 

@@ -56,9 +56,8 @@ def metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest drift PSI value per series at each 15 s step within a 5 minute lookback."""
-    s = samples(spark, data_dir).where(F.col("metric") == "drift_detection_psi_score")
-    got = M.grid_lookup(s.select("metric", "labels", "_us", "value"), ["metric", "labels"])
-    return got.select("labels", F.timestamp_micros("step_us").alias("step_ts"), "value")
+    out = M.sample_series(samples(spark, data_dir), "drift_detection_psi_score")
+    return out.select("labels", "step_ts", "value")
 
 
 def _counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from shiftlens.operators.profile import bin_of, equal_width_edges, long_form
 from shiftlens.operators.psi import profile_bins, psi as psi_of
 from shiftlens.session import cut_lineage, run_dir, use_utc
 from shiftlens.sources import csv_io
+from shiftlens.sources.drift_log import drift_log_append
 from shiftlens.sources.messages import encode_feature_messages, json_number, json_object, json_string, write_messages
 from shiftlens.sources.tables import FEATURES5, read_once, read_table
 
@@ -50,14 +51,8 @@ def psi_status_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift-log rows of overall checks, appended to the drift log table."""
-    rows = _overall_checks(spark, data_dir).select(
-        "record_id",
-        F.date_format("recorded_at", LOG_TIME).alias("logged_at"),
-        rounded4(F.col("psi")).alias("psi_score"),
-        drift_status("psi").alias("drift_status"),
-    )
     path = f"{run_dir(spark, 'drift_log')}/drift_log"
-    rows.write.mode("append").parquet(path)
+    drift_log_append(_overall_checks(spark, data_dir), path, "psi", "recorded_at", keep=("record_id",))
     return spark.read.parquet(path)
 
 
@@ -82,16 +77,11 @@ def psi_check_with_log(spark: SparkSession, data_dir: str, run_time=None) -> Dat
     cur = read_table(spark, data_dir, "current_rows")
     scored = psi_of(base, cur, ["feature1"], "equal_width")
     t = F.lit(run_time).cast("timestamp") if run_time is not None else F.current_timestamp()
-    status = drift_status("psi")
-    row = scored.select(
-        F.date_format(t, LOG_TIME).alias("logged_at"),
-        rounded4(F.col("psi")).alias("psi_score"),
-        status.alias("drift_status"),
-        F.coalesce(status != NO_DRIFT, F.lit(False)).alias("alerted"),
-    )
     folder = run_dir(spark, "psi_check")
-    row.write.mode("append").parquet(f"{folder}/drift_log")
-    logged = spark.read.parquet(f"{folder}/drift_log")
+    drift_log_append(scored, f"{folder}/drift_log", "psi", t)
+    logged = spark.read.parquet(f"{folder}/drift_log").withColumn(
+        "alerted", F.coalesce(F.col("drift_status") != NO_DRIFT, F.lit(False))
+    )
     logged.where(F.col("alerted")).write.mode("append").parquet(f"{folder}/alerts")
     return logged
 

@@ -172,3 +172,29 @@ def write_messages(df: DataFrame, path: str, fmt: str = "json", options: dict |
         writer.mode("overwrite").format(fmt).save(path)
     attempted = int(obs.get.get("attempted", 0))
     return {"attempted": attempted, "sent": attempted}
+
+
+def message_source(spark, fmt: str, options: dict, schema: str | None = None, path: str | None = None) -> DataFrame:
+    """Subscribe to a topic as a stream from its earliest record, as envelope columns.
+
+    ``fmt`` "kafka" uses Spark's Kafka source (``subscribe`` / bootstrap servers
+    in ``options``); any file format reads a folder of topic dumps with the
+    envelope ``schema``.  Progress is kept by the query's checkpoint, so a
+    restart resumes after the last committed batch.
+    """
+    if fmt == "kafka":
+        opts = {"startingOffsets": "earliest", **options}
+        return kafka_envelope(spark.readStream.format("kafka").options(**opts).load())
+    reader = spark.readStream.format(fmt).options(**options)
+    if schema:
+        reader = reader.schema(schema)
+    return reader.load(path)
+
+
+def message_stream_sink(df: DataFrame, fmt: str, options: dict, checkpoint: str, path: str | None = None):
+    """Publish a stream of ``msg_key, msg_value`` rows to Kafka or a folder; returns the query."""
+    out = df.select(F.col("msg_key").cast("string").alias("key"), F.col("msg_value").cast("string").alias("value"))
+    writer = out.writeStream.format(fmt).options(**options).option("checkpointLocation", checkpoint)
+    if fmt == "kafka":
+        return writer.start()
+    return writer.start(path)
