@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlens.functions.status import drift_status, status_code
 from shiftlens.operators import prepare, psi as psi_ops
 from shiftlens.operators.profile import (
     approx_quantile_edges,

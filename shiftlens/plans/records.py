@@ -17,7 +17,6 @@ from shiftlens.sources.drift_log import drift_log_append
 from shiftlens.sources.messages import encode_feature_messages, json_number, json_object, json_string, write_messages
 from shiftlens.sources.tables import FEATURES5, read_once, read_table
 
-LOG_TIME = "yyyy-MM-dd HH:mm:ss"
 
 
 def _drift_records(spark: SparkSession, data_dir: str) -> DataFrame:
