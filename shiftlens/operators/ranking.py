@@ -135,7 +135,8 @@ def running_sums(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, order_col]
-    blk = df.repartitionByRange(n, *keys).withColumn("_blk", F.spark_partition_id())
+    # a row's block is a pure function of its key, so every branch agrees on it
+    blk = df.withColumn("_blk", range_buckets(df, keys, n))
     w_in = Window.partitionBy("_blk", *group_cols).orderBy(order_col)
     w_rows = w_in.rowsBetween(Window.unboundedPreceding, 0)
     blk = blk.withColumn("_prev_in", F.lag(order_col).over(w_in))

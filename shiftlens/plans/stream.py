@@ -218,26 +218,11 @@ def stream_psi_timeline_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_flags(spark: SparkSession, data_dir: str, lateness_s: int = 3600) -> DataFrame:
-    """Accepted messages with event_ts, numbered, and flagged late.
+    """Accepted messages with event_ts, numbered, and flagged late (see the streaming helper)."""
+    from shiftlens.streaming.monitor import late_flags as flag
 
-    A message is late when its event_ts is more than ``lateness_s`` before the
-    greatest event_ts among earlier messages.  The running maximum is computed
-    per range partition of seq and carried across partitions through a small
-    table of partition maxima, so no task holds the whole stream.
-    """
-    msgs = decode_messages(raw_messages(spark, data_dir)).where(F.col("event_ts").isNotNull())
-    seq = number_rows(msgs, ORDER, name="seq")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = seq.repartitionByRange(n, "seq").withColumn("_blk", F.spark_partition_id())
-    w_in = Window.partitionBy("_blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_prev_in", F.max("event_ts").over(w_in))
-    maxima = blocks.groupBy("_blk").agg(F.max("event_ts").alias("_bmax"))
-    w_b = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    maxima = maxima.withColumn("_prev_blk", F.max("_bmax").over(w_b)).drop("_bmax")
-    out = blocks.join(F.broadcast(maxima), "_blk")
-    prev = F.greatest(F.col("_prev_in"), F.col("_prev_blk"))
-    late = prev.isNotNull() & (F.col("event_ts") < prev - F.expr(f"INTERVAL {lateness_s} SECONDS"))
-    return out.withColumn("late", F.coalesce(late, F.lit(False))).drop("_blk", "_prev_in", "_prev_blk")
+    msgs = cut_lineage(decode_messages(raw_messages(spark, data_dir)).where(F.col("event_ts").isNotNull()))
+    return flag(msgs, lateness_s)
 
 
 def event_time_drift_batch(spark: SparkSession, data_dir: str) -> DataFrame:
