@@ -54,8 +54,3 @@ def missing(c: Column | str, floating: bool = True) -> Column:
     """True for null, or NaN in a floating column."""
     c = F.col(c) if isinstance(c, str) else c
     return (c.isNull() | F.isnan(c)) if floating else c.isNull()
-
-
-def nan_to_null(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)

@@ -22,13 +22,6 @@ from pyspark.sql import functions as F
 
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def _bucket_expr(key: Column, bounds: list, lo: int, hi: int) -> Column:
     """Index of the bucket of ``key`` among sorted boundary values, by binary search."""
     if lo == hi:

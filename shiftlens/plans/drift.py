@@ -202,7 +202,7 @@ def common_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    base = read_once(spark, data_dir, "baseline_rows")
+    base = prepare.select_features(read_once(spark, data_dir, "baseline_rows"), "feature", "target", keep=["row_id"])
     feats = prepare.feature_columns(base)
     return long_form(base, feats, ["row_id", "target"]).select("row_id", "feature", "value", "target")
 

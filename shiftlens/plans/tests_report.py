@@ -43,8 +43,8 @@ def batch_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     compared, in baseline order, leaving out identifiers and capture times.
     """
     base, cur = _pair(spark, data_dir)
-    cols = prepare.common_columns(base, cur, exclude=NOT_COMPARED)
-    report = stattests.with_dataset_verdict(stattests.column_tests(base, cur, cols))
+    base, cur = prepare.align_columns(base, cur, exclude=NOT_COMPARED)
+    report = stattests.with_dataset_verdict(stattests.column_tests(base, cur, base.columns))
     out = run_dir(spark, "batch_drift_report")
     report.write.mode("overwrite").parquet(f"{out}/report")
     report = spark.read.parquet(f"{out}/report")
