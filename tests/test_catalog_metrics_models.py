@@ -93,6 +93,7 @@ def test_sustained_episode_fires_after_hold(spark):
 
 
 def test_routing_to_matching_receivers(spark):
+    # a made-up firing alert and route table
     firing = spark.createDataFrame(
         [("drift_psi_critical", '{"instance":"a"}', T0, None, "critical", "ml")],
         "rule_name string, labels string, fired_at timestamp, resolved_at timestamp, severity string, team string",

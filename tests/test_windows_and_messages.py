@@ -29,6 +29,7 @@ def _envelope(spark, values, keys=None, start=0):
 
 
 def test_decode_defaults_and_rejects(spark):
+    # message values made up for the test, including deliberately corrupted ones
     vals = [
         b"{}",
         b'{"feature1": null, "target": 1}',
@@ -149,6 +150,7 @@ def test_stream_equals_batch_over_several_batches(spark):
     all_rows = []
     keys = ["a", "b", "hot"]
     offset = 0
+    # a made-up topic dump in four files, with redelivered records
     for part in range(4):
         vals, ks = [], []
         for _ in range(rnd.randint(150, 400)):
