@@ -122,3 +122,26 @@ def test_split_is_keyed_and_forest_beats_majority(spark, sf001):
     assert acc.accuracy - acc.majority_share >= 0.05
     scored = models.train_classifier(spark, sf001).collect()
     assert all(r.prediction in (0, 1) and 0.5 <= r.confidence <= 1.0 for r in scored)
+
+
+def test_notification_schedule(spark):
+    # made-up routed alerts: one firing for two hours, a second joining after 95 s
+    routed = spark.createDataFrame(
+        [
+            ("a", '{"instance":"x"}', T0, T0 + dt.timedelta(hours=2), "critical", "ml", "pager"),
+            ("a", '{"instance":"y"}', T0 + dt.timedelta(seconds=95), T0 + dt.timedelta(minutes=30), "critical", "ml", "pager"),
+        ],
+        "rule_name string, labels string, fired_at timestamp, resolved_at timestamp, severity string, team string, receiver string",
+    )
+    routed = A.alert_labels(routed)
+    routes = spark.createDataFrame(
+        [(0, "{}", "pager", False, True, '["alertname"]', 10, 10, 3600)], SCHEMAS["alert_routes"]
+    )
+    got = sorted((r.kind, r.notify_at) for r in A.group_notifications(routed, routes).collect())
+    first = T0 + dt.timedelta(seconds=10)
+    assert ("firing", first) in got
+    assert ("update", T0 + dt.timedelta(seconds=100)) in got
+    assert ("repeat", first + dt.timedelta(hours=1)) in got
+    # the group resolves at the first group_interval tick at or after the last alert ends
+    assert ("resolved", T0 + dt.timedelta(hours=2)) in got
+    assert all(k != "repeat" or t < T0 + dt.timedelta(hours=2) for k, t in got)
