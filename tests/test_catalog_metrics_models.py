@@ -145,3 +145,48 @@ def test_notification_schedule(spark):
     # the group resolves at the first group_interval tick at or after the last alert ends
     assert ("resolved", T0 + dt.timedelta(hours=2)) in got
     assert all(k != "repeat" or t < T0 + dt.timedelta(hours=2) for k, t in got)
+
+
+def test_inhibition_rules(spark):
+    # made-up firing episodes
+    rows = [
+        ("cpu_busy", '{"instance":"h1"}', T0, None, "critical", "devops"),
+        ("cpu_busy", '{"instance":"h1"}', T0 + dt.timedelta(minutes=1), None, "warning", "devops"),
+        ("cpu_busy", '{"instance":"h2"}', T0 + dt.timedelta(minutes=1), None, "warning", "devops"),
+        ("drift_psi_critical", '{"model_name":"m"}', T0, T0 + dt.timedelta(minutes=5), "critical", "ml"),
+        ("accuracy_low", '{"model_name":"m"}', T0 + dt.timedelta(minutes=2), None, "warning", "ml"),
+        ("accuracy_low", '{"model_name":"n"}', T0 + dt.timedelta(minutes=2), None, "warning", "ml"),
+        ("accuracy_low", '{"model_name":"m"}', T0 + dt.timedelta(minutes=9), None, "warning", "ml"),
+    ]
+    firing = spark.createDataFrame(
+        rows, "rule_name string, labels string, fired_at timestamp, resolved_at timestamp, severity string, team string"
+    )
+    kept = {(r.rule_name, r.labels, r.fired_at) for r in A.inhibit_alerts(firing).collect()}
+    assert ("cpu_busy", '{"instance":"h1"}', T0) in kept  # a source never mutes itself
+    assert ("cpu_busy", '{"instance":"h1"}', T0 + dt.timedelta(minutes=1)) not in kept
+    assert ("cpu_busy", '{"instance":"h2"}', T0 + dt.timedelta(minutes=1)) in kept
+    assert ("accuracy_low", '{"model_name":"m"}', T0 + dt.timedelta(minutes=2)) not in kept
+    assert ("accuracy_low", '{"model_name":"n"}', T0 + dt.timedelta(minutes=2)) in kept
+    # the source resolved before this one fired
+    assert ("accuracy_low", '{"model_name":"m"}', T0 + dt.timedelta(minutes=9)) in kept
+
+
+def test_metric_observations_follow_the_catalog(spark):
+    # made-up operational records
+    rows = [
+        (1, T0, "drift", '{"feature":"overall","model_name":"m","psi_score":"0.3","severity":"critical"}'),
+        (2, T0, "drift", '{"feature":"feature1","model_name":"m","psi_score":"n/a"}'),
+        (3, T0, "kafka", '{"operation":"consume","topic":"t"}'),
+        (4, T0, "heartbeat", '{"note":"x"}'),
+        (5, T0, "registry", '{"operation":"register","status":"success","total_models":"7","model_status":"registered"}'),
+    ]
+    recs = spark.createDataFrame(rows, SCHEMAS["ops_records"])
+    got = {(r.record_id, r.metric): (r.mtype, r.labels, r.value) for r in M.metric_observations(recs).collect()}
+    assert got[(1, "drift_detection_psi_score")] == ("gauge", '{"feature":"overall","model_name":"m"}', 0.3)
+    assert got[(1, "drift_detection_alerts_total")] == ("counter", '{"model_name":"m","severity":"critical"}', 1.0)
+    assert (1, "feature_drift_psi_score") not in got
+    assert (2, "drift_detection_psi_score") not in got and (2, "feature_drift_psi_score") not in got
+    assert got[(3, "kafka_consumer_messages_total")][1] == '{"group_id":"default","topic":"t"}'
+    assert not any(k[0] == 4 for k in got)
+    assert got[(5, "model_registry_total_models")] == ("gauge", '{"status":"registered"}', 7.0)
+    assert got[(5, "model_registry_operations_total")][1] == '{"operation":"register","status":"success"}'
