@@ -188,3 +188,58 @@ def test_stream_equals_batch_over_several_batches(spark):
         assert set(a) == set(b)
         for k in a:
             assert b[k] == pytest.approx(a[k], abs=1e-12)
+
+
+def test_monitor_resumes_after_restart(spark):
+    import random
+    import shutil
+
+    from shiftlens.streaming.monitor import deduplicated
+
+    rnd = random.Random(23)
+    staging = tempfile.mkdtemp(prefix="stream-stage-")
+    folder = tempfile.mkdtemp(prefix="stream-live-")
+    offset = 0
+    for part in range(4):
+        # made-up feature messages
+        vals = [('{"feature1": %f}' % rnd.gauss(0, 1)).encode() for _ in range(rnd.randint(120, 300))]
+        _envelope(spark, vals, start=offset).coalesce(1).write.parquet(os.path.join(staging, f"p{part}"))
+        offset += len(vals)
+
+    def publish(part):
+        src = os.path.join(staging, f"p{part}")
+        name = [f for f in os.listdir(src) if f.endswith(".parquet")][0]
+        dst = os.path.join(folder, f"p{part}.parquet")
+        shutil.copy(os.path.join(src, name), dst)
+        # files arrive in order: the file source orders new files by modification time
+        os.utime(dst, (1_800_000_000 + part * 10, 1_800_000_000 + part * 10))
+
+    base = spark.createDataFrame([(rnd.gauss(0, 1),) for _ in range(300)], "feature1 double")
+    bl = long_form(base, ["feature1"])
+    edges = equal_width_edges(bl)
+    bb = profile_bins(bl, edges)
+    out = tempfile.mkdtemp(prefix="stream-restart-")
+    ck = os.path.join(out, "ck")
+
+    def run():
+        src = spark.readStream.schema(SCHEMAS["feature_messages"]).option("maxFilesPerTrigger", 1).parquet(folder)
+        mon = CountWindowMonitor(out, edges, bb, 200, 50, 100, (), ["feature1"])
+        run_available(deduplicated(src), mon.process, ck)
+        return mon
+
+    publish(0)
+    publish(1)
+    run()
+    publish(2)
+    publish(3)
+    mon = run()
+    whole = spark.read.schema(SCHEMAS["feature_messages"]).parquet(folder)
+    msgs = decode_messages(whole, ["feature1"])
+    seq = number_rows(msgs, ["msg_ts", "topic", "msg_partition", "msg_offset"], [], "seq")
+    batch = {r.check_no: r.psi for r in W.windowed_psi(seq, ["feature1"], edges, bb, 200, 50, 100).collect()}
+    rows = mon.checks(spark).collect()
+    stream = {r.check_no: r.psi for r in rows}
+    assert len(rows) == len(stream)  # no check written twice
+    assert set(stream) == set(batch)
+    for k in batch:
+        assert stream[k] == pytest.approx(batch[k], abs=1e-12)
