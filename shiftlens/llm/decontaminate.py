@@ -27,6 +27,7 @@ BLOCK_CHARS = 4_000_000
 
 _BASE = np.uint32(0x9E3779B1)
 _TABLE_BITS = 22
+_CELLS = 1 << 20
 _FOUND = "doc_id long, item_id long, start long, end long, edits int"
 
 #: A blank for each kind of white space.
@@ -105,6 +106,12 @@ class ItemIndex:
         longest = max(map(len, self.texts))
         band = (at[row] - self.place[entry] + longest) // width
         codes = ((text[row] - text[0]) * len(self.texts) + item) * (n + 2 * longest) + band
+        # most bands hold a chance q-gram or two: a table of counts, in which several bands may share a cell, drops them
+        cell = codes & (_CELLS - 1)
+        count = np.bincount(cell, minlength=_CELLS)
+        count += np.roll(count, 1) + np.roll(count, -1)
+        rich = count[cell] >= self.least[item]
+        codes, entry = codes[rich], entry[rich]
         codes, group = np.unique(codes, return_inverse=True)
         # each place of the item counts once, else a text that repeats one word would pass
         shared = np.bincount(np.unique(group * longest + self.place[entry]) // longest, minlength=len(codes))

@@ -149,3 +149,9 @@ def per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(flags) + 1, np.int64)
     np.cumsum(flags, out=sums[1:])
     return sums[bounds[1:]] - sums[bounds[:-1]]
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All of ``start, start + 1, ..., start + length - 1`` for each pair, one after another."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
