@@ -32,8 +32,8 @@ TREES, LEVELS = 32, 8
 LEAST_LEVELS = 5
 #: Neighbours looked at on each side in each order.
 REACH = 2
-#: Partners that each document is first compared with; the rest only if still apart afterwards.
-FIRST_PARTNERS = 4
+#: Pairs of each document that are confirmed at a time; later ones only if their groups are still apart.
+PAIRS_AT_ONCE = 3
 
 _rng = np.random.default_rng(8)
 _FACTORS = _rng.integers(1, 1 << 32, TREES * LEVELS, np.uint32) | np.uint32(1)
@@ -202,17 +202,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         ).dropDuplicates(["doc_id"])
     )
 
-    # the likeliest partners first; most groups are then whole, and few of the other pairs are left to confirm
-    ends = pairs.withColumn("doc", F.explode(F.array("a", "b")))
-    best = Window.partitionBy("doc").orderBy(F.desc("trees"), F.desc("levels"), "a", "b")
-    likely = ends.withColumn("place", F.row_number().over(best)).where(F.col("place") <= FIRST_PARTNERS)
-    links = cut_lineage(_confirmed(likely.select("a", "b").distinct(), sets, percent))
-    groups = connected_components(links)
-    ga, gb = (groups.select(F.col("id").alias(c), F.col("component").alias(f"g{c}")) for c in "ab")
-    apart = pairs.join(ga, "a", "left").join(gb, "b", "left").where("ga is null or gb is null or ga != gb")
-    tried = likely.select("a", "b").distinct()
-    late = cut_lineage(_confirmed(apart.join(tried, ["a", "b"], "left_anti"), sets, percent))
-    groups = connected_components(links.union(late))
+    # the likeliest pairs first; a large group is whole after a turn or two, and its other pairs need no comparison
+    links, groups = None, None
+    while True:
+        first = [Window.partitionBy(c).orderBy(F.desc("trees"), F.desc("levels"), "a", "b") for c in "ab"]
+        places = F.least(*(F.row_number().over(w) for w in first))
+        pairs = cut_lineage(pairs.withColumn("now", places <= PAIRS_AT_ONCE))
+        confirmed = cut_lineage(_confirmed(pairs.where("now"), sets, percent))
+        links = confirmed if links is None else links.union(confirmed)
+        groups = connected_components(links)
+        ga, gb = (groups.select(F.col("id").alias(c), F.col("component").alias(f"g{c}")) for c in "ab")
+        pairs = pairs.where("not now").drop("now").join(ga, "a", "left").join(gb, "b", "left")
+        pairs = cut_lineage(pairs.where("ga is null or gb is null or ga != gb").drop("ga", "gb"))
+        if pairs.isEmpty():
+            break
 
     whole = leaders.join(groups.withColumnRenamed("id", "leader"), "leader", "left").select(
         *same, F.coalesce("component", "leader").alias("component_id")
