@@ -8,7 +8,21 @@ from pyspark.sql import functions as F
 from shiftlens.session import cut_lineage
 
 
-def _star(edges: DataFrame, keep: Column) -> DataFrame:
+#: Tables of up to so many narrow rows (about 16 MB) are broadcast; larger ones are joined by shuffling.
+SMALL_ROWS = 1_000_000
+
+
+def joinable(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` of about ``rows`` narrow rows, as the side of a join that suits its size."""
+    return F.broadcast(df) if rows <= SMALL_ROWS else df
+
+
+def compact(df: DataFrame, rows: int) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder, in no more parts than ``rows`` rows need."""
+    return cut_lineage(df.coalesce(1 + rows // 100_000))
+
+
+def _star(edges: DataFrame, keep: Column, rows: int) -> DataFrame:
     """Tie each node's neighbours to the least node among them and itself.
 
     ``edges`` holds (u, v) in the directions to look at; ``keep`` says which
@@ -16,9 +30,9 @@ def _star(edges: DataFrame, keep: Column) -> DataFrame:
     with very many neighbours never stands in one group.
     """
     least = edges.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    moved = edges.join(least, "u").where(keep).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = edges.join(joinable(least, rows), "u").where(keep).select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = least.select("u", F.col("m").alias("v"))
-    return moved.union(own).where("u != v").distinct()
+    return moved.union(own).where("u != v")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,12 +43,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithm of the longest path.  Each turn is written to the shared checkpoint
     folder.  Self loops, repeated edges and either direction are accepted.
     """
-    tree = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()
+    rows = 2 * edges.count()
+    tree = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v")
     before = None
     while True:
         both = tree.union(tree.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _star(both, F.col("v") > F.col("u"))
-        tree = cut_lineage(_star(large, F.lit(True)))
+        large = _star(both, F.col("v") > F.col("u"), rows)
+        tree = compact(_star(large, F.lit(True), rows).distinct(), rows)
         now = tree.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             break

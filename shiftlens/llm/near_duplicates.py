@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftlens.llm.components import connected_components
+from shiftlens.llm.components import compact, connected_components, joinable
 from shiftlens.llm.text import IS_SPACE, LOWER, mix, only_texts, read_documents, segment_hashes, segments, text_slices
 from shiftlens.session import cut_lineage
 
@@ -32,8 +32,8 @@ TREES, LEVELS = 32, 8
 LEAST_LEVELS = 5
 #: Neighbours looked at on each side in each order.
 REACH = 2
-#: Pairs of each document that are confirmed at a time; later ones only if their groups are still apart.
-PAIRS_AT_ONCE = 3
+#: Pairs of each document that are confirmed first; in each turn after that eight times as many, if still apart.
+FIRST_PAIRS = 3
 
 _rng = np.random.default_rng(8)
 _FACTORS = _rng.integers(1, 1 << 32, TREES * LEVELS, np.uint32) | np.uint32(1)
@@ -203,19 +203,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     )
 
     # the likeliest pairs first; a large group is whole after a turn or two, and its other pairs need no comparison
-    links, groups = None, None
-    while True:
+    groups, many, left = None, FIRST_PAIRS, pairs.count()
+    while groups is None or left:
         first = [Window.partitionBy(c).orderBy(F.desc("trees"), F.desc("levels"), "a", "b") for c in "ab"]
         places = F.least(*(F.row_number().over(w) for w in first))
-        pairs = cut_lineage(pairs.withColumn("now", places <= PAIRS_AT_ONCE))
-        confirmed = cut_lineage(_confirmed(pairs.where("now"), sets, percent))
-        links = confirmed if links is None else links.union(confirmed)
-        groups = connected_components(links)
-        ga, gb = (groups.select(F.col("id").alias(c), F.col("component").alias(f"g{c}")) for c in "ab")
+        pairs = compact(pairs.withColumn("now", places <= many), left)
+        confirmed = compact(_confirmed(pairs.where("now"), sets, percent), left)
+        if groups is None or not confirmed.isEmpty():
+            known = confirmed if groups is None else confirmed.union(groups)  # a member and its group's least document
+            groups = compact(connected_components(known), left)
+        members = groups.count()
+        ga, gb = (joinable(groups.select(F.col("id").alias(c), F.col("component").alias(f"g{c}")), members) for c in "ab")
         pairs = pairs.where("not now").drop("now").join(ga, "a", "left").join(gb, "b", "left")
-        pairs = cut_lineage(pairs.where("ga is null or gb is null or ga != gb").drop("ga", "gb"))
-        if pairs.isEmpty():
-            break
+        pairs = compact(pairs.where("ga is null or gb is null or ga != gb").drop("ga", "gb"), left)
+        left, many = pairs.count(), 8 * many
 
     whole = leaders.join(groups.withColumnRenamed("id", "leader"), "leader", "left").select(
         *same, F.coalesce("component", "leader").alias("component_id")
