@@ -52,7 +52,7 @@ def equal_width_edges(base_long: DataFrame, by: Sequence[str] = (), bins: int =
     same = F.col("_lo") == F.col("_hi")
     lo = F.when(same, F.col("_lo") - F.lit(0.5)).otherwise(F.col("_lo"))
     hi = F.when(same, F.col("_hi") + F.lit(0.5)).otherwise(F.col("_hi"))
-    stats = stats.withColumn("_lo", lo).withColumn("_hi", hi)
+    stats = stats.withColumns({"_lo": lo, "_hi": hi})  # both from the measured range
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     edges = F.array(*[F.lit(float(i)) * width + F.col("_lo") for i in range(bins)], F.col("_hi"))
     has = F.col("n") > 0

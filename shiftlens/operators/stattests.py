@@ -145,7 +145,8 @@ def all_statistics(base: DataFrame, cur: DataFrame, columns: Sequence[str]) -> D
     )
     # one row per column: bounded by the column list, so it is broadcast
     j = cum.join(F.broadcast(tot), "column")
-    nb, nc = F.col("n_base"), F.col("n_cur")
+    # a side without values gives null statistics, not a division by zero
+    nb, nc = F.nullif(F.col("n_base"), F.lit(0)), F.nullif(F.col("n_cur"), F.lit(0))
     fb, fc = F.col("cum_nb") / nb, F.col("cum_nc") / nc
     fb_prev = (F.col("cum_nb") - F.col("nb")) / nb
     fc_prev = (F.col("cum_nc") - F.col("nc")) / nc
@@ -196,7 +197,8 @@ def column_tests(
 
     A column with no values left on one side has a null statistic and is not drifted.
     """
-    s = all_statistics(base, cur, columns)
+    listed = base.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    s = listed.join(all_statistics(base, cur, columns), "column", "left").fillna(0, ["n_base", "n_cur", "k_base"])
     s = s.withColumn(
         "kind", F.when(F.col("k_base") == 2, "binary").when(F.col("k_base") > 5, "continuous").otherwise("categorical")
     )
@@ -221,7 +223,9 @@ def column_tests(
     s = s.withColumn("statistic", F.when(~empty, stat))
     is_p = F.col("method").isin("ks", "z", "chisquare")
     s = s.withColumn("threshold", F.when(is_p, F.lit(p_threshold)).otherwise(F.lit(distance_threshold)))
-    pv = _p_value_udf(F.col("method"), F.col("statistic"), nb.cast("double"), nc.cast("double"), (F.col("k_base") - 1).cast("double"))
+    known = F.coalesce(F.col("statistic"), F.lit(0.0))
+    sizes = [F.greatest(n, F.lit(1)).cast("double") for n in (nb, nc, F.col("k_base") - 1)]
+    pv = _p_value_udf(F.col("method"), known, *sizes)
     s = s.withColumn("_p", F.when(is_p & ~empty, pv))
     drifted = (
         F.when(empty, F.lit(False))

@@ -20,7 +20,7 @@ from shiftlens.operators.profile import (
 )
 from shiftlens.operators.ranking import number_rows
 from shiftlens.session import cut_lineage, run_dir, use_utc
-from shiftlens.sources.tables import FEATURES5, read_once, read_table
+from shiftlens.sources.tables import FEATURES5, read_once, read_table, table_path
 
 BINS = 10
 METHODS = ("equal_width", "quantile")
@@ -194,9 +194,8 @@ def noise_injection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    base = read_table(spark, data_dir, "baseline_rows")
-    cur = read_table(spark, data_dir, "current_rows")
-    rows = prepare.column_types(base, cur)
+    base, cur = (spark.read.parquet(table_path(data_dir, t)) for t in ("baseline_rows", "current_rows"))
+    rows = prepare.column_types(base, cur)  # the files' own schemas
     return spark.createDataFrame(rows, "column string, position int, base_type string, current_type string")
 
 

@@ -13,7 +13,7 @@ from shiftlens.operators.profile import bin_of, equal_width_edges, long_form
 from shiftlens.operators.psi import profile_bins, psi as psi_of
 from shiftlens.session import cut_lineage, run_dir, use_utc
 from shiftlens.sources import csv_io
-from shiftlens.sources.drift_log import drift_log_append
+from shiftlens.sources.drift_log import LOG_TIME, drift_log_append
 from shiftlens.sources.messages import encode_feature_messages, json_number, json_object, json_string, write_messages
 from shiftlens.sources.tables import FEATURES5, read_once, read_table
 
@@ -65,23 +65,26 @@ def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def psi_check_with_log(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
+def psi_check_with_log(spark: SparkSession, data_dir: str, run_time=None, log_dir: str | None = None) -> DataFrame:
     """Score feature1, label it, append one drift-log row for run time T, and flag an alert.
 
     ``run_time`` is a timestamp (default: now).  The log row keeps T to the
     second, the PSI rounded to 4 decimals and the status of the unrounded PSI.
+    Scheduled runs share one ``log_dir``: each appends its row, and the whole log
+    is returned.  Without it the run starts a log of its own.
     """
     use_utc(spark)
     base = read_once(spark, data_dir, "baseline_rows")
     cur = read_table(spark, data_dir, "current_rows")
     scored = psi_of(base, cur, ["feature1"], "equal_width")
     t = F.lit(run_time).cast("timestamp") if run_time is not None else F.current_timestamp()
-    folder = run_dir(spark, "psi_check")
+    folder = log_dir or run_dir(spark, "psi_check")
     drift_log_append(scored, f"{folder}/drift_log", "psi", t)
     logged = spark.read.parquet(f"{folder}/drift_log").withColumn(
         "alerted", F.coalesce(F.col("drift_status") != NO_DRIFT, F.lit(False))
     )
-    logged.where(F.col("alerted")).write.mode("append").parquet(f"{folder}/alerts")
+    at = F.date_format(t, LOG_TIME)
+    logged.where(F.col("alerted") & (F.col("logged_at") == at)).write.mode("append").parquet(f"{folder}/alerts")
     return logged
 
 
@@ -181,7 +184,7 @@ def feature_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     base = read_table(spark, data_dir, "baseline_rows").select("row_id", "source_key", *FEATURES5, "target")
     path = f"{run_dir(spark, 'feature_csv')}/baseline_csv"
     csv_io.csv_write(base, path)
-    back = csv_io.csv_scan(spark, path)
+    back = csv_io.csv_scan(spark, path, text=["source_key"])
     types = {"row_id": "long", "source_key": "string", **{f: "double" for f in FEATURES5}, "target": "int"}
     return back.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
 

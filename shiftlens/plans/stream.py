@@ -172,9 +172,8 @@ def progress_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """End offset minus each group's latest committed position, per partition.
 
-    The output is by definition every consumer group for every partition; the
-    group names form a small dimension whose size is checked before they are
-    attached to each partition's end offset.
+    The output is by definition every consumer group for every partition, so the
+    two lists of names are crossed after all rows have been aggregated.
     """
     use_utc(spark)
     msgs = read_table(spark, data_dir, "feature_messages")
@@ -183,11 +182,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = offs.groupBy("group_id", "topic", "msg_partition").agg(
         F.max_by("committed_offset", F.struct("committed_at", "committed_offset")).alias("committed_offset")
     )
-    groups = offs.select("group_id").distinct()
-    if groups.count() > 100_000:
-        raise ValueError("too many consumer groups to list against every partition")
-    names = sorted(r["group_id"] for r in groups.collect())
-    pairs = ends.withColumn("group_id", F.explode(F.array(*[F.lit(n) for n in names]).cast("array<string>")))
+    pairs = ends.crossJoin(offs.select("group_id").distinct())
     out = pairs.join(latest, ["group_id", "topic", "msg_partition"], "left")
     return out.select(
         "group_id",
@@ -258,12 +253,11 @@ def event_time_drift_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic read as a stream from the earliest record, redeliveries dropped."""
+    """The topic read as a stream from the earliest record."""
     from shiftlens.sources.tables import stream_table
-    from shiftlens.streaming.monitor import deduplicated
 
     use_utc(spark)
-    return deduplicated(stream_table(spark, data_dir, "feature_messages"))
+    return stream_table(spark, data_dir, "feature_messages")
 
 
 def run_count_monitor(spark: SparkSession, data_dir: str, size: int, every: int, by: tuple[str, ...] = ()) -> DataFrame:
@@ -356,16 +350,17 @@ def score_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every decoded message with the trained forest, as a stream with an exactly-once sink."""
     from shiftlens.plans.models import FEATURES, fitted_model
     from shiftlens.operators.models import score
-    from shiftlens.streaming.monitor import run_sink
+    from shiftlens.streaming.monitor import run_available
 
     model = fitted_model(spark, data_dir)  # loaded once for the whole stream
-    msgs = decode_messages(_stream_source(spark, data_dir))
-    ok = F.lit(True)
-    for f in FEATURES:
-        ok = ok & F.col(f).isNotNull()
-    scored = score(model, msgs.where(ok)).select("topic", "msg_partition", "msg_offset", "prediction", "confidence")
     out = run_dir(spark, "score_feature_stream")
-    run_sink(scored, f"{out}/scores", f"{out}/checkpoint")
+
+    def write_scores(batch: DataFrame, batch_id: int) -> None:
+        msgs = decode_messages(batch).dropna(subset=FEATURES)
+        scored = score(model, msgs).select("topic", "msg_partition", "msg_offset", "prediction", "confidence")
+        scored.write.mode("overwrite").parquet(f"{out}/scores/batch={batch_id}")
+
+    run_available(_stream_source(spark, data_dir), write_scores, f"{out}/checkpoint")
     return spark.read.schema(
         "topic string, msg_partition int, msg_offset long, prediction int, confidence double"
     ).parquet(f"{out}/scores")

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from shiftlens.sources.tables import FEATURES5
 
 ENVELOPE = ["topic", "msg_partition", "msg_offset"]
-JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
+JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def kafka_envelope(df: DataFrame) -> DataFrame:
@@ -42,8 +43,10 @@ def kafka_envelope(df: DataFrame) -> DataFrame:
 
 def _text(df: DataFrame) -> DataFrame:
     txt = F.col("msg_value").cast("string")
-    obj = F.from_json(txt, "map<string,string>", JSON_OPTIONS)
-    trimmed = F.trim(txt)
+    # as the only element of an array, the text cannot go on after its object unnoticed
+    items = F.from_json(F.concat(F.lit("["), txt, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
+    obj = F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+    trimmed = F.trim(txt, F.lit(" \t\r\n"))
     looks_object = trimmed.startswith("{") & trimmed.endswith("}")
     # the reason refers to the parsed column, so the text is parsed once
     reason = (
@@ -57,14 +60,14 @@ def _text(df: DataFrame) -> DataFrame:
 def _number(obj: Column, key: str) -> Column:
     """Absent key -> 0; null, NaN, infinite marker or non-numeric text -> null."""
     raw = obj.getItem(key)
-    v = raw.try_cast("double")
+    v = F.when(raw.rlike(JSON_NUMBER), raw.try_cast("double"))
     v = F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)
     return F.when(~F.map_contains_key(obj, key), F.lit(0.0)).otherwise(v)
 
 
 def _integer(obj: Column, key: str) -> Column:
     d = _number(obj, key)
-    return F.when(d == F.floor(d), d.cast("int"))
+    return F.when(d == F.floor(d), d.try_cast("int"))
 
 
 def parse_messages(raw: DataFrame) -> DataFrame:
@@ -128,7 +131,7 @@ def json_number(c: Column) -> Column:
 def json_string(c: Column) -> Column:
     """Text as a quoted, escaped JSON string; null as null."""
     arr = F.to_json(F.array(c))
-    return F.when(c.isNull(), F.lit("null")).otherwise(F.regexp_extract(arr, r"^\[(.*)\]$", 1))
+    return F.when(c.isNull(), F.lit("null")).otherwise(F.substring(arr, F.lit(2), F.length(arr) - 2))
 
 
 def json_object(fields: Sequence[tuple[str, Column]]) -> Column:
@@ -167,7 +170,8 @@ def write_messages(df: DataFrame, path: str, fmt: str = "json", options: dict |
     observed = df.observe(obs, F.count(F.lit(1)).alias("attempted"))
     writer = observed.write.options(**(options or {}))
     if fmt == "kafka":
-        writer.format("kafka").save()
+        keyed = observed.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        keyed.write.options(**(options or {})).format("kafka").save()
     else:
         writer.mode("overwrite").format(fmt).save(path)
     attempted = int(obs.get.get("attempted", 0))

@@ -178,9 +178,7 @@ def test_stream_equals_batch_over_several_batches(spark):
         src = spark.readStream.schema(SCHEMAS["feature_messages"]).option("maxFilesPerTrigger", 1).parquet(
             os.path.join(folder, "part*")
         )
-        from shiftlens.streaming.monitor import deduplicated
-
-        run_available(deduplicated(src), mon.process, os.path.join(out, "ck"))
+        run_available(src, mon.process, os.path.join(out, "ck"))
         stream = mon.checks(spark)
         key = [*by, "check_no", "feature"]
         a = {tuple(r[k] for k in key): r.psi for r in batch.collect()}
@@ -194,8 +192,6 @@ def test_monitor_resumes_after_restart(spark):
     import random
     import shutil
 
-    from shiftlens.streaming.monitor import deduplicated
-
     rnd = random.Random(23)
     staging = tempfile.mkdtemp(prefix="stream-stage-")
     folder = tempfile.mkdtemp(prefix="stream-live-")
@@ -224,7 +220,7 @@ def test_monitor_resumes_after_restart(spark):
     def run():
         src = spark.readStream.schema(SCHEMAS["feature_messages"]).option("maxFilesPerTrigger", 1).parquet(folder)
         mon = CountWindowMonitor(out, edges, bb, 200, 50, 100, (), ["feature1"])
-        run_available(deduplicated(src), mon.process, ck)
+        run_available(src, mon.process, ck)
         return mon
 
     publish(0)
