@@ -29,10 +29,11 @@ EXAMPLES = 2_000
 NEAREST = 15
 BLOCK = 64
 #: A term must differ between the classes by so many standard errors, and stand in so many examples.
-LEAST_CONTRAST, LEAST_EXAMPLES = 4.0, 3
+LEAST_CONTRAST, LEAST_EXAMPLES = 7.0, 6
 
 _NOT_WORD = ~byte_set(bytes([*range(48, 58), *range(97, 123), *range(128, 256)]))
-_STEM = 5
+#: Lengths in bytes of the word beginnings that count as terms, so that forms of one stem are alike.
+_STEMS = (4, 5)
 
 
 def _terms(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,9 +41,12 @@ def _terms(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     data = LOWER[data]
     starts, ends, upto = segments(data, bounds, _NOT_WORD)
     doc = np.repeat(np.arange(len(bounds) - 1), np.diff(upto))
-    longer = ends - starts > _STEM
-    stems = segment_hashes(data, starts[longer], starts[longer] + _STEM) ^ np.uint64(1)
-    return np.concatenate([doc, doc[longer]]), np.concatenate([segment_hashes(data, starts, ends), stems])
+    docs, terms = [doc], [segment_hashes(data, starts, ends)]
+    for size in _STEMS:
+        longer = ends - starts > size
+        docs.append(doc[longer])
+        terms.append(segment_hashes(data, starts[longer], starts[longer] + size) ^ np.uint64(size))
+    return np.concatenate(docs), np.concatenate(terms)
 
 
 def _example_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
