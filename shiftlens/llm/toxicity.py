@@ -53,8 +53,8 @@ def _example_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for ids, data, bounds in text_slices(batches):
         doc, term = _terms(data, bounds)
         lists = [np.unique(term[doc == k], return_counts=True) for k in range(len(ids))]
-        terms = pa.array([t.view(np.int64) for t, _ in lists], pa.list_(pa.int64()))
-        yield pa.record_batch([ids, terms, pa.array([n for _, n in lists], pa.list_(pa.int64()))], names=["doc_id", "terms", "counts"])
+        packed = [pa.array([x[k].tobytes() for x in lists], pa.binary()) for k in (0, 1)]  # compact on the driver
+        yield pa.record_batch([ids, *packed], names=["doc_id", "terms", "counts"])
 
 
 class ExampleIndex:
@@ -189,14 +189,14 @@ def build_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
     chosen = {r["doc_id"]: r["toxic"] for r in chosen.collect()}
     texts = only_texts(docs)
     wanted = F.broadcast(docs.sparkSession.createDataFrame([(i,) for i in chosen], "doc_id long"))
-    found = texts.join(wanted, "doc_id").mapInArrow(_example_terms, "doc_id long, terms array<long>, counts array<long>")
+    found = texts.join(wanted, "doc_id").mapInArrow(_example_terms, "doc_id long, terms binary, counts binary")
     rows = {r["doc_id"]: r for r in found.collect()}
     ids = sorted(rows)
     return ExampleIndex(
         ids,
         [chosen[i] for i in ids],
-        [np.array(rows[i]["terms"], np.int64).view(np.uint64) for i in ids],
-        [np.array(rows[i]["counts"], float) for i in ids],
+        [np.frombuffer(rows[i]["terms"], np.uint64) for i in ids],
+        [np.frombuffer(rows[i]["counts"], np.int64).astype(float) for i in ids],
         ((toxic or 0) + 0.5) / (n + 1),
     )
 
