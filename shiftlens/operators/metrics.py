@@ -257,14 +257,16 @@ def _steps(start_us: Column, end_excl_us: Column, step_s: int) -> Column:
 def grid_lookup(samples: DataFrame, keys: Sequence[str], step_s: int = STEP_S, lookback_s: int = LOOKBACK_S) -> DataFrame:
     """Latest sample per (keys..., step) within (t - lookback, t]; NaN values give no row.
 
-    Output: keys..., step_us, value, sample_us.
+    A sample is laid out only on the steps before the next one, so each step of a
+    series is made once.  Output: keys..., step_us, value, sample_us.
     """
-    exp = samples.select(
-        *keys, "_us", "value", F.explode(_steps(F.col("_us"), F.col("_us") + F.lit(lookback_s * US), step_s)).alias("step_us")
-    )
-    got = exp.groupBy(*keys, "step_us").agg(F.max_by(F.struct("value", "_us"), "_us").alias("_l"))
-    return got.select(*keys, "step_us", F.col("_l.value").alias("value"), F.col("_l._us").alias("sample_us")).where(
-        ~F.isnan("value")
+    following = F.lead("_us").over(Window.partitionBy(*keys).orderBy("_us", "value"))
+    until = F.least(F.col("_us") + F.lit(lookback_s * US), F.col("_next_us"))
+    return (
+        samples.select(*keys, "_us", "value")
+        .withColumn("_next_us", following)
+        .where(~F.isnan("value"))
+        .select(*keys, F.explode(_steps(F.col("_us"), until, step_s)).alias("step_us"), "value", F.col("_us").alias("sample_us"))
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlens.functions.status import finite
-from shiftlens.operators.ranking import number_rows
+from shiftlens.operators.ranking import running_sums
 
 
 def long_form(
@@ -75,45 +75,33 @@ def exact_quantile_edges(
 ) -> DataFrame:
     """Distinct interpolated percentiles 0, 100/B, ..., 100 of the finite values.
 
-    Percentile q is the value at 0-based position (n - 1) * q of the sorted values,
-    interpolated linearly between its neighbours.  Positions are found with the
-    distributed row numbering, so no feature's values are held in one task; only
-    the 2 * (B + 1) rows at the needed ranks are kept.
+    Percentile k / B is the value at 0-based position (n - 1) * k / B of the sorted
+    values, interpolated linearly between its neighbours; positions are computed in
+    integers.  Values are counted before they are ordered, so a value that fills most
+    of a column costs one row, and running counts tell which positions it covers.
     """
     stats = _finite_stats(base_long, by).select(*by, "feature", "n", "n_dropped")
-    vals = base_long.where(finite("value")).select(*by, "feature", "value")
-    ranked = number_rows(vals, ["value"], [*by, "feature"], name="rank", partitions=partitions)
-    points = F.array(
-        *[
-            F.struct(F.lit(k).alias("k"), F.lit(q).alias("q"))
-            for k, q in enumerate(_percentile_points(buckets))
-        ]
+    counts = base_long.where(finite("value")).groupBy(*by, "feature", "value").agg(F.count("*").alias("c"))
+    upto = running_sums(counts, "value", ["c"], [*by, "feature"], partitions)
+    sizes = stats.select(*[F.col(c).alias(f"_s_{c}") for c in [*by, "feature"]], "n")
+    same = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in [*by, "feature"]]
+    n, first, last = F.col("n"), F.col("cum_c") - F.col("c"), F.col("cum_c") - 1  # places this value holds
+
+    def point(k: int) -> Column:
+        low = F.expr(f"(n - 1) * {k} div {buckets}")
+        rest = (n - 1) * k % buckets
+        return F.struct(F.lit(k).alias("k"), low.alias("low"), F.least(low + 1, n - 1).alias("high"), rest.alias("rest"))
+
+    held = F.filter(
+        F.array(*[point(k) for k in range(buckets + 1)]),
+        lambda p: p["low"].between(first, last) | p["high"].between(first, last),
     )
-    wanted = (
-        stats.where(F.col("n") > 0)
-        .select(*by, "feature", "n", F.inline(points))
-        .withColumn("pos", (F.col("n") - 1).cast("double") * F.col("q"))
-        .withColumn("lo_rank", F.floor("pos").cast("long") + 1)
-        .withColumn("frac", F.col("pos") - F.floor("pos"))
-        .withColumn("hi_rank", F.least(F.col("lo_rank") + 1, F.col("n")))
-    )
-    need = wanted.select(*by, "feature", F.explode(F.array("lo_rank", "hi_rank")).alias("rank")).distinct()
-    at = ranked.join(need, [*by, "feature", "rank"], "left_semi").select(*by, "feature", "rank", "value")
-    lo_v = at.withColumnRenamed("rank", "lo_rank").withColumnRenamed("value", "lo_v")
-    hi_v = at.withColumnRenamed("rank", "hi_rank").withColumnRenamed("value", "hi_v")
-    pts = (
-        wanted.join(lo_v, [*by, "feature", "lo_rank"])
-        .join(hi_v, [*by, "feature", "hi_rank"])
-        .withColumn(
-            "p",
-            F.when(F.col("frac") == 0, F.col("lo_v")).otherwise(
-                F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * F.col("frac")
-            ),
-        )
-    )
-    edges = pts.groupBy(*by, "feature").agg(
-        F.array_sort(F.array_distinct(F.collect_list("p"))).alias("edges")
+    found = upto.join(sizes, same).select(*by, "feature", "value", F.inline(held))
+    low, high = F.min("value"), F.max("value")
+    points = found.groupBy(*by, "feature", "k", "rest").agg(
+        F.when(F.col("rest") == 0, low).otherwise(low + (high - low) * (F.col("rest") / buckets)).alias("p")
     )
+    edges = points.groupBy(*by, "feature").agg(F.array_sort(F.collect_set("p")).alias("edges"))
     return _with_buckets(stats.join(edges, [*by, "feature"], "left"), by)
 
 

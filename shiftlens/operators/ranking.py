@@ -1,59 +1,36 @@
-"""Distributed row numbering.
+"""Distributed row numbering and running sums.
 
 Count windows, rank buckets and exact percentiles all need the position of a
 row in a total order, possibly within a group.  A window function with
 ``partitionBy(group)`` would put a whole group (or, ungrouped, the whole
 table) in one task, which fails when one key holds a third of the rows.
 
-Instead the rows are put in key-range buckets whose boundaries are sampled
-once and fixed as constants, one bucket per partition, sorted inside it and
-tagged with ``monotonically_increasing_id``.  A small table of per-(bucket,
-group) counts gives each block its offset, and a row's number is its block
-offset plus its position inside the block.  A hot group simply spans many
-buckets.
+Instead the rows are range-partitioned and sorted by (group, order), and written
+once to the shared checkpoint folder with their partition and place in it.  A
+small table of counts per (partition, group) then gives each block its offset.
+A hot group simply spans many partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftlens.session import cut_lineage
 
 
-def _bucket_expr(key: Column, bounds: list, lo: int, hi: int) -> Column:
-    """Index of the bucket of ``key`` among sorted boundary values, by binary search."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key > bounds[mid], _bucket_expr(key, bounds, mid + 1, hi)).otherwise(
-        _bucket_expr(key, bounds, lo, mid)
-    )
-
+def _sorted_blocks(df: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:
+    """``df`` sorted by ``keys`` over range partitions, with its block ``_b`` and row id ``_rid``.
 
-def range_buckets(df: DataFrame, keys: Sequence[str], buckets: int, per_bucket_sample: int = 64) -> Column:
-    """A column giving each row's bucket 0..buckets-1 in the order of ``keys``.
-
-    Boundaries come from a sample of the keys, sorted by Spark and collected
-    once (at most ``buckets * per_bucket_sample`` rows), and are written into
-    the plan as constants.  A row's bucket is then a pure function of its key,
-    so every recomputation of a stage puts it in the same bucket.
+    Row ids rise within a block without gaps.  The result is stored, so every
+    reader sees each row in the same place even after executors are lost.
     """
-    key = F.struct(*[F.col(c) for c in keys])
-    if buckets <= 1:
-        return F.lit(0)
-    total = df.count()
-    if total == 0:
-        return F.lit(0)
-    frac = min(1.0, buckets * per_bucket_sample / total)
-    sample = df.select(key.alias("_k")).sample(fraction=frac, seed=17).orderBy("_k").collect()
-    if not sample:
-        return F.lit(0)
-    step = len(sample) / buckets
-    picks = [sample[min(len(sample) - 1, int(step * (i + 1)))]["_k"] for i in range(buckets - 1)]
-    bounds = [F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(keys, row)]) for row in picks]
-    return _bucket_expr(key, bounds, 0, len(bounds))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    stored = cut_lineage(placed.withColumn("_rid", F.monotonically_increasing_id()))
+    return stored.withColumn("_b", F.shiftright("_rid", 33))  # the upper bits hold the partition
 
 
 def number_rows(
@@ -67,26 +44,16 @@ def number_rows(
     """Add ``name`` = 1, 2, ... within each group, in ascending order of ``order_cols``.
 
     ``order_cols`` must form a total order inside a group (include a unique
-    key).  Rows go to key-range buckets (see :func:`range_buckets`), each bucket
-    to one partition, sorted there; a row's number is the count of its group's
-    rows in earlier buckets plus its position in its bucket.  No group is ever
-    collected into a single task, and the numbering does not change when a
-    stage is recomputed.  With ``count_name``, the group's row count is added.
+    key).  A row's number is the count of its group's rows in earlier blocks
+    plus its place in its own block, so no group is ever collected into a
+    single task.  With ``count_name``, the group's row count is added.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*group_cols, *order_cols]
-    tagged = (
-        df.withColumn("_b", range_buckets(df, keys, n))
-        .repartition(n, "_b")
-        .sortWithinPartitions("_b", *keys)
-        .withColumn("_rid", F.monotonically_increasing_id())
-    )
+    tagged = _sorted_blocks(df, [*group_cols, *order_cols], partitions)
     grp = [F.col(c) for c in group_cols]
     blocks = tagged.groupBy("_b", *grp).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_rid").alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy("_b") if group_cols else Window.orderBy("_b")
-    # The block table has at most (buckets + groups) rows; without groups it is
-    # bounded by the bucket count and is broadcast explicitly.
+    # The block table has at most (partitions + groups) rows; without groups it is
+    # bounded by the number of partitions and is broadcast explicitly.
     blocks = blocks.withColumn(
         "_before",
         F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
@@ -125,11 +92,7 @@ def running_sums(
     sums on its own and a small table of block totals carries the sums (and the
     last value) across blocks, so a group of any size spans many tasks.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*group_cols, order_col]
-    # a row's block is a pure function of its key, so every branch agrees on it
-    blk = df.withColumn("_blk", range_buckets(df, keys, n))
+    blk = _sorted_blocks(df, [*group_cols, order_col], partitions).drop("_rid").withColumnRenamed("_b", "_blk")
     w_in = Window.partitionBy("_blk", *group_cols).orderBy(order_col)
     w_rows = w_in.rowsBetween(Window.unboundedPreceding, 0)
     blk = blk.withColumn("_prev_in", F.lag(order_col).over(w_in))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.operators import catalog, psi as psi_ops
-from shiftlens.session import run_dir, use_utc
+from shiftlens.session import cut_lineage, run_dir, use_utc
 from shiftlens.sources import catalog_io
 from shiftlens.sources.tables import FEATURES5, read_once, read_table
 
@@ -22,12 +22,16 @@ def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.latest_versions(events(spark, data_dir))
 
 
-def register_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next version for every catalog model and for the new model; the events are appended."""
-    ev = events(spark, data_dir)
+def register_versions(spark: SparkSession, data_dir: str, catalog_dir: str | None = None) -> DataFrame:
+    """Next version for every catalog model and for the new model; the events are appended.
+
+    Runs that share one ``catalog_dir`` see each other's registrations, so a
+    version is given once.  Without it the run has a folder of its own.
+    """
+    path = f"{catalog_dir or run_dir(spark, 'register_versions')}/model_events"
+    ev = catalog_io.with_appended(events(spark, data_dir), path)
     names = ev.select("model_name").unionByName(spark.range(1).select(F.lit(NEW_MODEL).alias("model_name")))
-    out = catalog.register_versions(ev, names)
-    path = f"{run_dir(spark, 'register_versions')}/model_events"
+    out = cut_lineage(catalog.register_versions(ev, names))  # not to be numbered again after the append
     catalog_io.append_registrations(out, path)
     return out
 
@@ -68,14 +72,17 @@ def retrain_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.retrain_decision(events(spark, data_dir), threshold=0.1)
 
 
-def model_drift_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_drift_evaluation(spark: SparkSession, data_dir: str, catalog_dir: str | None = None) -> DataFrame:
     """Score each model's latest version's features, record it and announce it.
 
     The PSI of each baseline feature is computed once (equal-width, 10 bins);
     features the current batch lacks get no score.  The scores are upserted
-    into the catalog snapshot and a drift_evaluated event is appended per model.
+    into the catalog snapshot and a drift_evaluated event is appended per model,
+    both under ``catalog_dir``, which later runs and registrations can share.
     """
-    ev = events(spark, data_dir)
+    run = run_dir(spark, "model_drift_evaluation")
+    folder = catalog_dir or run
+    ev = catalog_io.with_appended(events(spark, data_dir), f"{folder}/model_events")
     latest = catalog.latest_versions(ev).select("model_name", F.col("latest_version").alias("version"))
     reg = (
         ev.where(F.col("event_type") == catalog.REGISTERED)
@@ -90,12 +97,11 @@ def model_drift_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     scorable = [f for f in FEATURES5 if f in cur.columns]
     scores = psi_ops.psi(base, cur, scorable, "equal_width").select("feature", "psi")
     out = catalog.drift_evaluation(latest, feats, scores)
-    run = run_dir(spark, "model_drift_evaluation")
     out.write.mode("overwrite").parquet(f"{run}/evaluations")
     out = spark.read.parquet(f"{run}/evaluations")
     snap = catalog.catalog_snapshot(ev)
-    catalog_io.upsert_drift(snap, out, f"{run}/catalog")
-    catalog_io.append_drift_events(out, f"{run}/model_events")
+    catalog_io.upsert_drift(snap, out, f"{folder}/catalog")
+    catalog_io.append_drift_events(out, f"{folder}/model_events")
     return out
 
 

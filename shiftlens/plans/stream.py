@@ -38,16 +38,13 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 def numbered(spark: SparkSession, data_dir: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Accepted messages numbered in arrival order (per key when ``by`` is given).
 
-    The decoded messages are written once to the shared checkpoint folder
-    before numbering (JSON is parsed once, and the numbering reads them several
-    times), and the numbered table is written too, cutting the lineage that
-    every window job reads from.
+    The numbering writes the decoded messages once to the shared checkpoint
+    folder, and every window job reads them from there.
     """
     msgs = decoded(spark, data_dir)
     if by:
         msgs = msgs.where(F.col(by[0]).isNotNull())
-    msgs = cut_lineage(msgs)
-    return cut_lineage(number_rows(msgs, ORDER, list(by), name="seq"))
+    return number_rows(msgs, ORDER, list(by), name="seq")
 
 
 def baseline_profile(spark: SparkSession, data_dir: str, features=FEATURES5) -> tuple[DataFrame, DataFrame]:

@@ -161,21 +161,24 @@ def encode_feature_messages(
 def write_messages(df: DataFrame, path: str, fmt: str = "json", options: dict | None = None) -> dict:
     """Publish ``msg_key, msg_value`` rows to a folder (or a Kafka topic) and count them.
 
-    Rows attempted are counted with ``observe`` during the write itself; a
-    failed write raises, so a job never reports rows it did not send.
+    Rows attempted are counted with ``observe`` during the write itself.  Rows sent
+    are counted in the folder afterwards; a Kafka write only returns once the
+    brokers have acknowledged every row, and raises otherwise.
     """
     from pyspark.sql import Observation
 
     obs = Observation("sent")
     observed = df.observe(obs, F.count(F.lit(1)).alias("attempted"))
-    writer = observed.write.options(**(options or {}))
     if fmt == "kafka":
         keyed = observed.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         keyed.write.options(**(options or {})).format("kafka").save()
     else:
-        writer.mode("overwrite").format(fmt).save(path)
+        observed.write.options(**(options or {})).mode("overwrite").format(fmt).save(path)
     attempted = int(obs.get.get("attempted", 0))
-    return {"attempted": attempted, "sent": attempted}
+    if fmt == "kafka":
+        return {"attempted": attempted, "sent": attempted}
+    arrived = df.sparkSession.read.schema(df.schema).options(**(options or {})).format(fmt).load(path)
+    return {"attempted": attempted, "sent": arrived.count()}
 
 
 def message_source(spark, fmt: str, options: dict, schema: str | None = None, path: str | None = None) -> DataFrame:
