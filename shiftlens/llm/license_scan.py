@@ -1,7 +1,8 @@
 """Finding licence notices in texts by an exact set-similarity join with templates.
 
-A block (a line) matches a template when it holds at least ``share`` of the
-template's different words.  All words are put in one order, the rarest in the
+A block matches a template when it holds at least ``share`` of the template's
+different words.  Blocks are the lines and, because notices are often wrapped,
+overlapping runs of words that go on past line ends.  All words are put in one order, the rarest in the
 corpus first.  A matching block must then hold one of the template's first few
 words, so only blocks with such a word are joined at all (prefix filter); those
 with too few template words (length filter), or with too few left after the
@@ -42,6 +43,8 @@ TEMPLATES = [
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
 SHARE = 0.8
+#: Words of a wrapped notice, for each word of its template.
+SPREAD = 1.25
 
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -92,39 +95,69 @@ def _prefix(template: str, order: list[str], share: float) -> tuple[list[str], i
     return words, need, words[: len(words) - need + 1]
 
 
+def _blocks(low: Column, longest: int) -> Column:
+    """The lines of a small-letter text and, if there are several, runs of its words, each after a line end.
+
+    Any ``longest`` words that follow one another stand together in one of the runs.
+    """
+    step = longest // 2 + 1
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(step))
+        return F.transform(starts, lambda i: F.concat(F.lit("\n"), F.array_join(F.slice(words, i, longest + step - 1), " ")))
+
+    wrapped = F.flatten(F.transform(F.array(_word_parts(low)), runs))  # the words are split once
+    return F.concat(F.split(low, "\n"), F.when(low.contains("\n"), wrapped).otherwise(_texts([])))
+
+
+def _most_together(words: Column, template: Column, span: Column) -> Column:
+    """The most different template words among any ``span`` words that follow one another."""
+    starts = F.sequence(F.lit(1), F.size(words))
+    return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(F.slice(words, i, span), template))))
+
+
 def matching_blocks(
     texts: DataFrame, order: list[str], templates: list[tuple[str, str]], share: float = SHARE
 ) -> DataFrame:
-    """(doc_id, label, containment) for every line that holds enough of a template's words.
+    """(doc_id, label, containment) for every block that holds enough of a template's words.
 
-    ``texts`` needs ``doc_id`` and ``text``; a line that matches several times gives several rows.
+    In a run of words past line ends they must stand about as close as in the template.
+    ``texts`` needs ``doc_id`` and ``text``; a block that matches several times gives several rows.
     """
     index = []
     for label, template in templates:
         words, need, first = _prefix(template, order, share)
-        index += [(word, k, label, words, need) for k, word in enumerate(first)]
+        span = ceil(SPREAD * len(template.split()))
+        index += [(word, k, label, words, need, span) for k, word in enumerate(first)]
     prefix = sorted({row[0] for row in index})
     entries = F.array(
         *(
             F.struct(
                 F.lit(word).alias("word"), F.lit(k).alias("at"), F.lit(label).alias("label"),
-                _texts(words).alias("template"), F.lit(need).alias("need"),
+                _texts(words).alias("template"), F.lit(need).alias("need"), F.lit(span).alias("span"),
             )
-            for word, k, label, words, need in index
+            for word, k, label, words, need, span in index
         )
     )
     by_word = F.broadcast(texts.sparkSession.range(1).select(F.inline(entries)))  # one row per template word at most
-    lines = texts.select("doc_id", F.explode(F.split(F.lower("text"), "\n")).alias("line"))
-    blocks = lines.select("doc_id", F.array_intersect(_texts(order), _word_parts(F.col("line"))).alias("held"))
-    seeds = blocks.select("doc_id", "held", F.explode(F.array_intersect("held", _texts(prefix))).alias("word"))
+    longest = max((row[-1] for row in index), default=1)
+    blocks = texts.select("doc_id", F.explode(_blocks(F.lower("text"), longest)).alias("block")).select(
+        "doc_id",
+        F.array_intersect(_texts(order), _word_parts(F.col("block"))).alias("held"),
+        F.when(F.col("block").startswith("\n"), F.col("block")).alias("run"),
+    )
+    seeds = blocks.select("doc_id", "held", "run", F.explode(F.array_intersect("held", _texts(prefix))).alias("word"))
     shared = F.array_intersect("held", "template")
     left = F.size("held") - F.array_position("held", F.col("word"))
     close = (
         seeds.join(by_word, "word")
         .where(F.size("held") >= F.col("need"))
         .where(F.least(left, F.size("template") - F.col("at") - 1) + F.col("at") + 1 >= F.col("need"))
-        .select("doc_id", "label", "need", F.size(shared).alias("common"), F.size("template").alias("size"))
+        .select("doc_id", "label", "need", "run", "template", "span", F.size(shared).alias("common"), F.size("template").alias("size"))
+        .where("common >= need")
     )
+    together = _most_together(_word_parts(F.col("run")), F.col("template"), F.col("span"))
+    close = close.withColumn("common", F.when(F.col("run").isNull(), F.col("common")).otherwise(together))
     return close.where("common >= need").select("doc_id", "label", (F.col("common") / F.col("size")).alias("containment"))
 
 
