@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept, and its result is
 written as Parquet before the next one starts, so a lost executor costs one stage
 at most.
+
+Decisions are made for rows, not ids: each row gets a key of its own, so rows
+without an id, or with the same one, are told apart.
 """
 
 from __future__ import annotations
@@ -22,27 +25,48 @@ from shiftlens.llm.text import read_documents
 from shiftlens.session import run_dir
 
 
-def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The rows of ``docs`` whose id is ("left_semi") or is not ("left_anti") in ``ids``; null equals null."""
-    ids = ids.select(F.col("doc_id").alias("_wanted_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_wanted_id"]), how)
+#: Column with the key of each row, from the first stage to the last one that needs it.
+ROW = "_row"
+
+
+def _with_new_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique key for each row, written so that every later read finds the same keys."""
+    path = f"{run_dir(docs.sparkSession, 'corpus')}/rows"
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _with_keys(docs: DataFrame) -> DataFrame:
+    return docs if ROW in docs.columns else _with_new_keys(docs)
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts, with the keys of their rows as ids."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _matching(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` whose key is ("left_semi") or is not ("left_anti") among the ids of ``rows``."""
+    return docs.join(rows.select(F.col("doc_id").alias(ROW)), ROW, how)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _matching(docs, judge_documents(docs).where("kept"), "left_semi")
+    docs = _with_new_keys(docs)
+    return _matching(docs, judge_documents(_by_row(docs)).where("kept"), "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and one row for each id."""
-    kept = _matching(docs, near_duplicate_groups(docs).where("kept"), "left_semi")
-    row = F.coalesce(F.col("doc_id"), -1 - F.monotonically_increasing_id())  # rows without an id all stay
-    return kept.withColumn("_row_key", row).dropDuplicates(["_row_key"]).drop("_row_key")
+    """One document of each group of near duplicates."""
+    docs = _with_keys(docs)
+    return _matching(docs, near_duplicate_groups(_by_row(docs)).where("kept"), "left_semi")
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _matching(docs, find_items(docs, read_documents(spark, data_dir, "benchmark")), "left_anti")
+    docs = _with_keys(docs)
+    leaks = find_items(_by_row(docs), read_documents(spark, data_dir, "benchmark"))
+    return _matching(docs, leaks, "left_anti").drop(ROW)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
