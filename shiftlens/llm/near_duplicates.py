@@ -3,10 +3,15 @@
 A document is its set of word shingles.  Each of several trees orders all
 documents by a signature of its own: a string of minimum hashes, one per level.
 The more shingles two documents share, the longer their common prefix, so near
-duplicates stand beside each other in most orders.  Candidates are neighbours in
-an order; how many levels they share depends on how crowded that region is, and
-no group is ever compared all with all.  Every candidate is then confirmed on
-the full sets.
+duplicates stand beside each other in most orders.  The first candidates are
+neighbours in an order, which is enough to join large groups of near copies
+without comparing them all with all.
+
+Where many documents share passages, a document's partner can stand further off.
+So every region of an order that holds more than neighbours, and not one group
+alone, is then compared whole, on short sketches of the sets.  A pair at
+similarity 0.8 shares all levels of some tree with a chance of 0.997, however
+crowded its region is.  Every candidate is confirmed on the full sets.
 
 Documents with equal sets are first reduced to one representative, so thousands
 of exact copies cost one.
@@ -32,6 +37,12 @@ TREES, LEVELS = 32, 8
 LEAST_LEVELS = 5
 #: Neighbours looked at on each side in each order.
 REACH = 2
+#: Regions of up to so many rows are compared whole where ``LEAST_LEVELS`` are shared, larger ones where all are.
+REGION = 512
+#: Rows of a region that one task compares with as many others.
+BLOCK = 4096
+#: Standard errors by which the similarity of two sketches may fall short.
+SLACK = 3
 #: Pairs of each document that are confirmed first; in each turn after that eight times as many, if still apart.
 FIRST_PAIRS = 3
 
@@ -71,16 +82,25 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return least.astype(np.uint16)
 
 
+def _sketches(signs: np.ndarray) -> pa.Array:
+    """The last two bits of every minimum hash, 32 of them in each long integer."""
+    pairs = (signs & np.uint64(3)).reshape(len(signs), -1, 32) << np.arange(0, 64, 2, dtype=np.uint64)
+    packed = np.bitwise_or.reduce(pairs, 2)
+    ends = np.arange(len(packed) + 1, dtype=np.int32) * packed.shape[1]
+    return pa.ListArray.from_arrays(ends, packed.ravel().view(np.int64))
+
+
 def _signatures(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for ids, sets in _shingle_sets(batches, words):
         signs = np.stack([_signature(s) for s in sets]).reshape(-1, 4).astype(np.uint64)
+        sketches = _sketches(signs.reshape(len(sets), -1))
         keys = signs[:, 0] << 48 | signs[:, 1] << 32 | signs[:, 2] << 16 | signs[:, 3]
         keys = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * (2 * TREES), keys.view(np.int64))
         marks = [[np.bitwise_xor.reduce(mix(s + np.uint64(k))) if len(s) else 0 for s in sets] for k in (1, 2)]
         marks = [pa.array(np.array(m, np.uint64).view(np.int64)) for m in marks]
         yield pa.record_batch(
-            [ids, pa.array([len(s) for s in sets], pa.int64()), *marks, keys],
-            names=["doc_id", "n_shingles", "mark1", "mark2", "keys"],
+            [ids, pa.array([len(s) for s in sets], pa.int64()), *marks, keys, sketches],
+            names=["doc_id", "n_shingles", "mark1", "mark2", "keys", "sketch"],
         )
 
 
@@ -159,6 +179,73 @@ def candidate_pairs(signatures: DataFrame) -> DataFrame:
     )
 
 
+def _compared(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of different groups with near sketches, from rows that are sorted by region."""
+    hashes, share = TREES * LEVELS, percent / 100
+    alike = share + (1 - share) / 4  # two bits are also equal by chance
+    most = hashes * (1 - alike) + SLACK * np.sqrt(hashes * alike * (1 - alike))
+    ones = np.uint64(0x5555555555555555)
+
+    def pairs(ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for first in range(0, len(ids) if (groups != groups[0]).any() else 0, 32):
+            differ = np.zeros((min(32, len(ids) - first), len(ids) - first), np.int64)
+            for word in sketches.T:
+                apart = word[first : first + 32, None] ^ word[first:]
+                differ += np.bitwise_count((apart | apart >> np.uint64(1)) & ones)
+            a, b = np.nonzero((differ <= most) & (groups[first : first + 32, None] != groups[first:]))
+            a, b = ids[first + a], ids[first + b]
+            if len(a):
+                yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    held: list[tuple[np.ndarray, ...]] = []  # the region that the last batch broke off
+    for batch in batches:
+        if not len(batch):
+            continue
+        region, ids, groups = (batch.column(c).to_numpy() for c in ("region", "doc_id", "component"))
+        sketches = batch.column("sketch").flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)
+        cuts = [0, *(np.flatnonzero(np.diff(region)) + 1), len(region)]
+        for lo, hi in zip(cuts[:-1], cuts[1:]):
+            if held and held[0][0][0] != region[lo]:
+                yield from pairs(*(np.concatenate(c) for c in list(zip(*held))[1:]))
+                held = []
+            held.append((region[lo:hi], ids[lo:hi], groups[lo:hi], sketches[lo:hi]))
+    if held:
+        yield from pairs(*(np.concatenate(c) for c in list(zip(*held))[1:]))
+
+
+def _crowded(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` of the regions that neighbours do not cover and that hold several groups, with the regions' sizes."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias("size"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    sizes = cut_lineage(sizes.where((F.col("size") > REACH + 1) & (F.col("lo") != F.col("hi"))).select(key, "size"))
+    return rows.join(joinable(sizes, sizes.count()), key)
+
+
+def crowded_pairs(signatures: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b), a < b, of different groups with near sketches that share a crowded region of some order.
+
+    ``signatures`` has the ``component`` of each document so far.  A region of more
+    than ``BLOCK`` rows is dealt into blocks, and each two blocks meet in one task.
+    """
+    rows = signatures.select(
+        "doc_id", "component", "sketch", F.inline(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda k: F.struct(
+            F.xxhash64(k, F.get("keys", 2 * k), F.shiftrightunsigned(F.get("keys", 2 * k + 1), 16 * (LEVELS - LEAST_LEVELS))).alias("wide"),
+            F.xxhash64(k, F.get("keys", 2 * k), F.get("keys", 2 * k + 1)).alias("narrow"),
+        ))),
+    )
+    near = _crowded(rows, "wide").select(
+        "doc_id", "component", "sketch", F.when(F.col("size") <= REGION, F.col("wide")).otherwise(F.col("narrow")).alias("region")
+    )
+    blocks = F.ceil(F.col("size") / BLOCK)
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    dealt = _crowded(near, "region").select(
+        "doc_id", "component", "sketch", "region", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")
+    ).withColumn("region", F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))).drop("own", "other")
+    found = dealt.repartition("region").sortWithinPartitions("region").mapInArrow(
+        partial(_compared, percent=percent), "a long, b long"
+    )
+    return found.groupBy("a", "b").agg(F.count("*").alias("trees"), F.lit(0).cast("long").alias("levels"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets overlap by at least ``percent`` of their union."""
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
@@ -170,31 +257,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The group of near duplicates that each document belongs to.
-
-    Two documents are linked when their sets of ``words``-word shingles overlap by
-    at least ``percent`` of their union; ``component_id`` is the least id that can
-    be reached by links.  ``kept`` marks one document of each group.  Letters A-Z
-    are compared in small letters.  A text with fewer words is one shingle.  Null
-    and empty texts have none and stay alone, as do rows without an id (null
-    component, kept).  Rows with the same id share one component.  Other columns
-    of ``docs`` are ignored.
-    """
-    texts = only_texts(docs)
-    step: Callable = partial(_signatures, words=words)
-    signed = cut_lineage(
-        texts.mapInArrow(step, "doc_id long, n_shingles long, mark1 long, mark2 long, keys array<long>")
-    )
-    same = ["mark1", "mark2", "n_shingles"]
-    filled = signed.where("n_shingles > 0 and doc_id is not null")
-    leaders = cut_lineage(filled.groupBy(*same).agg(F.min("doc_id").alias("leader")))
-    sizes = leaders.select(F.col("leader").alias("doc_id"), "n_shingles")
-    alone = filled.select("doc_id", "keys").join(sizes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-
+def _linked(
+    pairs: DataFrame, texts: DataFrame, sizes: DataFrame, groups: DataFrame | None, words: int, percent: int
+) -> DataFrame:
+    """``groups`` (id, component) after joining those that a confirmed pair links."""
     a, b = (sizes.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}")) for c in "ab")
     alike_in_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    pairs = cut_lineage(candidate_pairs(alone).join(a, "a").join(b, "b").where(alike_in_size).drop("n_a", "n_b"))
+    pairs = cut_lineage(pairs.join(a, "a").join(b, "b").where(alike_in_size).drop("n_a", "n_b"))
+    left, many = pairs.count(), FIRST_PAIRS
+    if groups is not None and not left:
+        return groups
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = cut_lineage(
         texts.join(wanted, "doc_id", "left_semi").mapInArrow(
@@ -203,7 +275,6 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     )
 
     # the likeliest pairs first; a large group is whole after a turn or two, and its other pairs need no comparison
-    groups, many, left = None, FIRST_PAIRS, pairs.count()
     while groups is None or left:
         first = [Window.partitionBy(c).orderBy(F.desc("trees"), F.desc("levels"), "a", "b") for c in "ab"]
         places = F.least(*(F.row_number().over(w) for w in first))
@@ -217,6 +288,34 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         pairs = pairs.where("not now").drop("now").join(ga, "a", "left").join(gb, "b", "left")
         pairs = compact(pairs.where("ga is null or gb is null or ga != gb").drop("ga", "gb"), left)
         left, many = pairs.count(), 8 * many
+    return groups
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The group of near duplicates that each document belongs to.
+
+    Two documents are linked when their sets of ``words``-word shingles overlap by
+    at least ``percent`` of their union; ``component_id`` is the least id that can
+    be reached by links.  ``kept`` marks one document of each group.  Letters A-Z
+    are compared in small letters.  A text with fewer words is one shingle.  Null
+    and empty texts have none and stay alone, as do rows without an id (null
+    component, kept).  Rows with the same id share one component.  Other columns
+    of ``docs`` are ignored.
+    """
+    texts = only_texts(docs)
+    step: Callable = partial(_signatures, words=words)
+    signed = cut_lineage(
+        texts.mapInArrow(step, "doc_id long, n_shingles long, mark1 long, mark2 long, keys array<long>, sketch array<long>")
+    )
+    same = ["mark1", "mark2", "n_shingles"]
+    filled = signed.where("n_shingles > 0 and doc_id is not null")
+    leaders = cut_lineage(filled.groupBy(*same).agg(F.min("doc_id").alias("leader")))
+    sizes = leaders.select(F.col("leader").alias("doc_id"), "n_shingles")
+    alone = filled.select("doc_id", "keys", "sketch").join(sizes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+    groups = _linked(candidate_pairs(alone), texts, sizes, None, words, percent)
+    grouped = alone.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    groups = _linked(crowded_pairs(cut_lineage(grouped), percent), texts, sizes, groups, words, percent)
 
     whole = leaders.join(groups.withColumnRenamed("id", "leader"), "leader", "left").select(
         *same, F.coalesce("component", "leader").alias("component_id")
