@@ -65,15 +65,15 @@ def place_rows(
     shards: list[str] | tuple[str, ...] = SHARDS,
     table_size: int = TABLE_SIZE,
 ) -> DataFrame:
-    """``keys`` of every row with its slot and shard.
+    """Every row, whole, with its slot and shard.
 
     Rows with equal keys share a slot, so the keys should tell rows apart (an id,
     not a source).  A null key has a slot like any value.  Repeated rows stay, an
-    empty table gives no rows, and other columns of ``rows`` are ignored.
+    empty table gives no rows, and columns named slot or shard are replaced.
     """
-    placed = rows.select(*keys, F.pmod(F.xxhash64(*keys), F.lit(table_size)).alias("_slot"))
+    placed = rows.withColumn("_slot", F.pmod(F.xxhash64(*keys), F.lit(table_size))).drop("slot", "shard")
     table = F.broadcast(lookup_table(rows.sparkSession, shards, table_size))  # table_size rows, whatever the data
-    return placed.join(table, placed["_slot"] == table["slot"]).select(*(placed[k] for k in keys), "slot", "shard")
+    return placed.join(table, placed["_slot"] == table["slot"]).drop("_slot")
 
 
 def write_shards(placed: DataFrame, path: str, files: int) -> None:
@@ -83,4 +83,4 @@ def write_shards(placed: DataFrame, path: str, files: int) -> None:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slot and shard of every document, by its id."""
-    return place_rows(read_documents(spark, data_dir), ["doc_id"])
+    return place_rows(read_documents(spark, data_dir).select("doc_id"), ["doc_id"])
