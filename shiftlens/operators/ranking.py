@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlens.session import cut_lineage
@@ -40,13 +40,15 @@ def number_rows(
     name: str = "seq",
     partitions: int | None = None,
     count_name: str | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each group, in ascending order of ``order_cols``.
 
     ``order_cols`` must form a total order inside a group (include a unique
     key).  A row's number is the count of its group's rows in earlier blocks
     plus its place in its own block, so no group is ever collected into a
-    single task.  With ``count_name``, the group's row count is added.
+    single task.  With ``count_name``, the group's row count is added.  With
+    ``earlier`` (group..., _n), a group's numbers go on after its ``_n``.
     """
     tagged = _sorted_blocks(df, [*group_cols, *order_cols], partitions)
     grp = [F.col(c) for c in group_cols]
@@ -61,6 +63,11 @@ def number_rows(
     if count_name:
         blocks = blocks.withColumn(count_name, F.sum("_cnt").over(Window.partitionBy(*group_cols)).cast("long"))
     blocks = blocks.drop("_cnt")
+    if earlier is not None:
+        past = earlier.select(*[F.col(c).alias(f"_e_{c}") for c in group_cols], "_n")
+        same = [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in group_cols] or [F.lit(True)]
+        blocks = blocks.join(past, same, "left").drop(*[f"_e_{c}" for c in group_cols])
+        blocks = blocks.withColumn("_before", F.col("_before") + F.coalesce("_n", F.lit(0))).drop("_n")
     extra = [count_name] if count_name else []
     if not group_cols:
         joined = tagged.join(F.broadcast(blocks), "_b")
@@ -122,3 +129,29 @@ def running_sums(
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_run_{c}") + F.col(f"_off_{c}"))
     return out.drop("_blk", "_prev_in", "_prev_blk", *[f"_run_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])
+
+
+def carry_forward(
+    df: DataFrame, order_cols: Sequence[str], value: str, group_cols: Sequence[str], name: str, least: bool = False
+) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` (or the ``least``) up to each row of its group, in ``order_cols`` order.
+
+    This joins two event streams as of each other's times once they are stacked: one
+    side sets ``value``, the other leaves it null and finds what held at its time.  Each
+    block carries on its own, and a small table of the blocks' values carries across
+    them, so a group with most of the rows spans many tasks.
+    """
+
+    def held(c: str, window) -> Column:
+        return F.min(c).over(window) if least else F.last(c, ignorenulls=True).over(window)
+
+    blocks = _sorted_blocks(df, [*group_cols, *order_cols], None)
+    here = Window.partitionBy("_b", *group_cols).orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.min(value) if least else F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_rid")))
+    ends = blocks.groupBy("_b", *group_cols).agg(end.alias("_end"))
+    before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(F.col("_b").alias("_eb"), *[F.col(c).alias(f"_e_{c}") for c in group_cols], held("_end", before).alias("_before"))
+    same = [F.col("_b") == F.col("_eb"), *[F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in group_cols]]
+    out = blocks.withColumn("_in", held(value, here)).join(ends, same)
+    now = F.least("_in", "_before") if least else F.coalesce("_in", "_before")
+    return out.withColumn(name, now).drop("_rid", "_b", "_eb", "_in", "_before", *[f"_e_{c}" for c in group_cols])

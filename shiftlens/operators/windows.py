@@ -34,11 +34,11 @@ def _pane(seq: str, g: int):
 
 
 def _pane_checks(pane_col: str, g: int, size: int, every: int):
-    """Array of the check numbers whose window holds the whole pane."""
+    """Array of the check numbers whose window holds the whole pane; null if none does."""
     p = F.col(pane_col)
     k_min = F.floor(((p + 1) * g + every - 1) / F.lit(every)).cast("long")
     k_max = F.floor((p * g + size) / F.lit(every)).cast("long")
-    return F.sequence(k_min, k_max)
+    return F.when(k_min <= k_max, F.sequence(k_min, k_max))
 
 
 def check_bounds(k, size: int, every: int):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.operators import catalog, psi as psi_ops
+from shiftlens.operators.ranking import carry_forward
 from shiftlens.session import cut_lineage, run_dir, use_utc
 from shiftlens.sources import catalog_io
 from shiftlens.sources.tables import FEATURES5, read_once, read_table
@@ -105,8 +106,67 @@ def model_drift_evaluation(spark: SparkSession, data_dir: str, catalog_dir: str
     return out
 
 
+def serving_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lifecycle status that each version had when it served its predictions.
+
+    Status events and predictions are merged in time order per version, and the last status
+    is carried forward to each prediction.  Before a version's first event it is
+    ``not_registered``; with an unreadable event time the status is ``unknown``.
+    """
+    status = catalog.status_of_event()
+    changes = events(spark, data_dir).where(status.isNotNull()).select(
+        "model_name", "version", F.col("event_ts").alias("at"), F.lit(0).alias("served"), "event_id",
+        F.lit(None).cast("double").alias("confidence"), status.alias("status"),
+    )
+    predictions = read_once(spark, data_dir, "predictions").select(
+        "model_name", F.col("model_version").alias("version"), F.try_to_timestamp("event_time").alias("at"), F.lit(1).alias("served"),
+        F.lit(None).cast("long").alias("event_id"), F.nanvl("confidence", F.lit(None)).alias("confidence"), F.lit(None).cast("string").alias("status"),
+    )
+    merged = changes.unionByName(predictions.where("at IS NOT NULL"))
+    key = ["model_name", "version"]
+    dated = carry_forward(merged, ["at", "served", "event_id"], "status", key, "status_then").where("served = 1")
+    undated = predictions.where("at IS NULL").withColumn("status_then", F.lit("unknown"))
+    known = dated.withColumn("status_then", F.coalesce("status_then", F.lit("not_registered")))
+    return known.unionByName(undated).groupBy("model_name", F.col("version").alias("model_version"), "status_then").agg(
+        F.count("*").alias("n_predictions"),
+        F.min("at").alias("first_at"),
+        F.max("at").alias("last_at"),
+        F.avg("confidence").alias("mean_confidence"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names), used by the tests.
 
+SERVING_AUDIT_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id) * FROM model_events),
+st AS (
+  SELECT model_name, version, event_ts, event_id,
+         CASE event_type
+           WHEN 'model_registered' THEN 'registered'
+           WHEN 'model_deployed' THEN 'deployed_' || coalesce(environment, 'production')
+           WHEN 'model_promoted' THEN 'promoted_' || coalesce(promotion_level, 'staging')
+         END AS status
+  FROM ev
+),
+p AS (
+  SELECT DISTINCT ON (pred_id) pred_id, model_name, model_version, confidence,
+         TRY_CAST(replace(event_time, 'Z', '') AS TIMESTAMP) AS served_at
+  FROM predictions
+),
+j AS (
+  SELECT p.pred_id, any_value(p.model_name) AS model_name, any_value(p.model_version) AS model_version,
+         any_value(p.served_at) AS served_at, any_value(p.confidence) AS confidence,
+         arg_max(st.status, (st.event_ts, st.event_id)) AS status
+  FROM p LEFT JOIN st ON st.model_name = p.model_name AND st.version = p.model_version
+       AND st.status IS NOT NULL AND st.event_ts AT TIME ZONE 'UTC' <= p.served_at
+  GROUP BY p.pred_id
+)
+SELECT model_name, model_version,
+       CASE WHEN served_at IS NULL THEN 'unknown' ELSE coalesce(status, 'not_registered') END AS status_then,
+       count(*) AS n_predictions, min(served_at) AS first_at, max(served_at) AS last_at, avg(confidence) AS mean_confidence
+FROM j GROUP BY ALL
+"""
+
 LATEST_VERSION_SQL = """
 WITH ev AS (SELECT DISTINCT ON (event_id) * FROM model_events)
 SELECT model_name,

@@ -11,12 +11,13 @@ from shiftlens.functions.status import NO_DRIFT, drift_status, status_code
 from shiftlens.operators import windows
 from shiftlens.operators.profile import bin_of, equal_width_edges, long_form
 from shiftlens.operators.psi import profile_bins, psi as psi_of
-from shiftlens.session import cut_lineage, run_dir, use_utc
+from shiftlens.operators.prepare import shared_features
+from shiftlens.plans.drift import daily_psi
+from shiftlens.session import cut_lineage, lasting_dir, run_dir, use_utc
 from shiftlens.sources import csv_io
-from shiftlens.sources.drift_log import LOG_TIME, drift_log_append
+from shiftlens.sources.drift_log import LOG_TIME, drift_log_append, log_rows
 from shiftlens.sources.messages import encode_feature_messages, json_number, json_object, json_string, write_messages
-from shiftlens.sources.tables import FEATURES5, read_once, read_table
-
+from shiftlens.sources.tables import FEATURES5, file_status, read_once, read_table
 
 
 def _drift_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +89,48 @@ def psi_check_with_log(spark: SparkSession, data_dir: str, run_time=None, log_di
     return logged
 
 
+def daily_check_log(spark: SparkSession, data_dir: str, log_dir: str | None = None, until=None) -> DataFrame:
+    """Catch up the daily 09:00 drift check and return its whole log.
+
+    A run covers the current rows captured after the run before it and up to its own time.
+    The job looks for runs that have rows but no log entry, reads those runs' rows alone,
+    and adds one entry each, up to the time ``until`` if given.  Every run has a folder
+    of its own in the log, so a job that was cut short, or that ran twice, leaves no
+    run out and none twice, and earlier entries never change.
+
+    The log lasts in ``log_dir``.  By default it lies in the shared folder, one log for each
+    ``data_dir``.
+    """
+    use_utc(spark)
+    log = f"{log_dir or lasting_dir(spark, 'daily_check_log', data_dir)}/log"
+    schema = "logged_at string, n_rows long, psi_score double, drift_status string"
+    day, nine = 86_400_000_000, 9 * 3_600_000_000
+    cur = read_table(spark, data_dir, "current_rows")
+    cur = cur.withColumn("run", F.timestamp_micros(F.expr(f"(unix_micros(captured_at) - {nine} + {day - 1}) div {day} * {day} + {nine}")))
+    runs = cur.select("run").where("run IS NOT NULL").distinct()
+    if until is not None:
+        runs = runs.where(F.col("run") <= F.lit(until).cast("timestamp"))
+    if file_status(spark, log) is not None:
+        logged = spark.read.schema(schema).parquet(log)
+        runs = runs.join(logged, F.date_format("run", LOG_TIME) == F.col("logged_at"), "left_anti")
+    missing = [r["run"] for r in runs.collect()]  # one value per day
+    if missing:
+        base = read_once(spark, data_dir, "baseline_rows")
+        feats = shared_features(base, cur)
+        base_long = long_form(base, feats)
+        edges = cut_lineage(equal_width_edges(base_long, bins=10))
+        base_bins = profile_bins(base_long, edges, max_buckets=10)
+        span = F.col("captured_at").between(F.lit(min(missing)) - F.expr("INTERVAL 1 DAY"), F.lit(max(missing)))
+        rows = cur.where(span & F.col("run").isin(missing))
+        scores = daily_psi(edges, base_bins, long_form(rows, feats, ["run"]), "run")
+        per_run = scores.groupBy("run").agg(F.max("n_cur").alias("n_rows"), F.avg("psi").alias("psi"))
+        entries = log_rows(per_run, "psi", "run", keep=("n_rows",)).withColumn("run_day", F.substring("logged_at", 1, 10))
+        entries.repartition("run_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_day").parquet(log)
+    if not missing and file_status(spark, log) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(log).select("logged_at", "n_rows", "psi_score", "drift_status")
+
+
 def feature_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each current row as a keyed JSON feature message; counts rows sent."""
     use_utc(spark)

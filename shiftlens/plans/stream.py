@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from shiftlens.functions.status import drift_status
 from shiftlens.operators import windows
+from shiftlens.operators.alerts import held_episodes
 from shiftlens.operators.combine import one_row
 from shiftlens.operators.profile import bin_of, equal_width_edges, long_form
 from shiftlens.operators.psi import profile_bins
 from shiftlens.operators.ranking import number_rows
 from shiftlens.session import cut_lineage, run_dir, use_utc
-from shiftlens.sources.messages import decode_messages, reject_messages
-from shiftlens.sources.tables import FEATURES5, read_once, read_table
+from shiftlens.sources.messages import decode_messages, key_types, message_source, reject_messages
+from shiftlens.sources.tables import FEATURES5, SCHEMAS, file_status, is_dir, read_once, read_table, table_path
 
 ORDER = ["msg_ts", "topic", "msg_partition", "msg_offset"]
 BINS = 10
@@ -249,32 +250,74 @@ def event_time_drift_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming jobs
 
 
-def _stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic read as a stream from the earliest record."""
-    from shiftlens.sources.tables import stream_table
+ANY_ORDER_FILES = 64  # files in one micro-batch of jobs whose result does not depend on the order
 
+
+def topic_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """A topic dump (one file, or a folder that files arrive in) as a stream from its earliest record.
+
+    Files are taken in order of their modification times, ``max_files`` in one micro-batch.
+    """
     use_utc(spark)
-    return stream_table(spark, data_dir, "feature_messages")
+    options = {"maxFilesPerTrigger": max_files} if max_files else {}
+    if not is_dir(spark, path):
+        path, _, name = path.rpartition("/")
+        options["pathGlobFilter"] = name
+    return message_source(spark, "parquet", options, SCHEMAS["feature_messages"], path)
 
 
-def run_count_monitor(spark: SparkSession, data_dir: str, size: int, every: int, by: tuple[str, ...] = ()) -> DataFrame:
-    """Run the count-window monitor as a stream over all available messages; return its checks."""
+def _stream_source(spark: SparkSession, data_dir: str, messages: DataFrame | None, max_files: int | None = None) -> DataFrame:
+    """``messages`` if given (such as a Kafka subscription), else the topic dump of ``data_dir``."""
+    use_utc(spark)
+    return messages if messages is not None else topic_stream(spark, table_path(data_dir, "feature_messages"), max_files)
+
+
+def lasting_profile(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The baseline profile kept in ``folder``: made by the first run, only read by later ones."""
+    paths = [f"{folder}/profile/edges", f"{folder}/profile/bins"]
+    if file_status(spark, f"{paths[1]}/_SUCCESS") is None:
+        for frame, path in zip(baseline_profile(spark, data_dir), paths):
+            frame.write.mode("overwrite").parquet(path)
+    return tuple(spark.read.parquet(p) for p in paths)
+
+
+def run_count_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    size: int,
+    every: int,
+    by: tuple[str, ...] = (),
+    state_dir: str | None = None,
+    messages: DataFrame | None = None,
+) -> DataFrame:
+    """Run the count-window monitor as a stream over all available messages; return all its checks.
+
+    ``state_dir`` keeps the baseline profile, the windows, the checks and the place in the
+    topic.  A later run with the same folder goes on from there.  Without it the run
+    starts from the earliest message in a folder of its own.
+    """
     from shiftlens.streaming.monitor import CountWindowMonitor, run_available
 
-    edges, base_bins = baseline_profile(spark, data_dir)
-    out = run_dir(spark, "count_monitor")
+    out = state_dir or run_dir(spark, "count_monitor")
+    source = _stream_source(spark, data_dir, messages)
+    edges, base_bins = lasting_profile(spark, data_dir, out)
     mon = CountWindowMonitor(out, edges, base_bins, size, every, 100, by)
-    run_available(_stream_source(spark, data_dir), mon.process, f"{out}/checkpoint")
+    run_available(source, mon.process, f"{out}/checkpoint")
     return mon.checks(spark)
 
 
-def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drift_monitor(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, messages: DataFrame | None = None
+) -> DataFrame:
     """Every 100 messages, PSI of the last 1,000 against the baseline, computed as a stream.
 
     The checks of each micro-batch are appended to the monitor's drift log
     (one folder per batch id); this returns the whole log, one row per check.
+    With a ``state_dir`` the monitor can be stopped and run again over what has arrived
+    since; no check is lost, repeated or changed.  ``messages`` can be any stream of
+    message envelopes, such as a Kafka subscription; by default it is the topic dump.
     """
-    w = run_count_monitor(spark, data_dir, 1000, 100)
+    w = run_count_monitor(spark, data_dir, 1000, 100, (), state_dir, messages)
     wide = w.groupBy("check_no", "first_seq", "last_seq", "last_msg_ts", "mean_psi").pivot("feature", FEATURES5).agg(
         F.first("psi")
     )
@@ -289,9 +332,11 @@ def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def windowed_drift_by_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-key count windows (500 every 50) kept as stream state across micro-batches."""
-    w = run_count_monitor(spark, data_dir, 500, 50, ("msg_key",))
+def windowed_drift_by_key_stream(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, messages: DataFrame | None = None
+) -> DataFrame:
+    """Per-key count windows (500 every 50) kept as stream state across micro-batches and runs."""
+    w = run_count_monitor(spark, data_dir, 500, 50, ("msg_key",), state_dir, messages)
     return (
         w.groupBy("msg_key", "check_no")
         .agg(
@@ -305,26 +350,30 @@ def windowed_drift_by_key_stream(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def stream_psi_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly PSI per feature on arrival time, counted by a stream and scored on the sums."""
+def stream_psi_timeline(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, messages: DataFrame | None = None
+) -> DataFrame:
+    """Hourly PSI per feature on arrival time, counted by a stream (resumed from ``state_dir``) and scored on the sums."""
     from shiftlens.streaming.monitor import HourlyCounts, run_available
 
-    edges, base_bins = baseline_profile(spark, data_dir)
-    out = run_dir(spark, "stream_psi_timeline")
+    out = state_dir or run_dir(spark, "stream_psi_timeline")
+    edges, base_bins = lasting_profile(spark, data_dir, out)
     job = HourlyCounts(out, edges, "msg_ts")
-    run_available(_stream_source(spark, data_dir), job.process, f"{out}/checkpoint")
+    run_available(_stream_source(spark, data_dir, messages, ANY_ORDER_FILES), job.process, f"{out}/checkpoint")
     scored = windows.score_groups(base_bins, job.totals(spark), ["window_start"])
     return scored.select("window_start", "feature", F.col("n_cur").alias("n_rows"), "psi", "status")
 
 
-def event_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_time_drift(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, messages: DataFrame | None = None
+) -> DataFrame:
     """Hourly PSI by event time of on-time messages; late messages kept aside and counted."""
     from shiftlens.streaming.monitor import EventTimeCounts, run_available
 
-    edges, base_bins = baseline_profile(spark, data_dir)
-    out = run_dir(spark, "event_time_drift")
+    out = state_dir or run_dir(spark, "event_time_drift")
+    edges, base_bins = lasting_profile(spark, data_dir, out)
     job = EventTimeCounts(out, edges, 3600)
-    run_available(_stream_source(spark, data_dir), job.process, f"{out}/checkpoint")
+    run_available(_stream_source(spark, data_dir, messages), job.process, f"{out}/checkpoint")
     scored = windows.score_groups(base_bins, job.totals(spark), ["window_start"])
     late = job.late_totals(spark)
     hours = scored.select("window_start").unionByName(late.select("window_start")).distinct()
@@ -343,26 +392,99 @@ def event_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.withColumn("status", drift_status("psi"))
 
 
-def score_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every decoded message with the trained forest, as a stream with an exactly-once sink."""
+def score_feature_stream(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, messages: DataFrame | None = None
+) -> DataFrame:
+    """Score every decoded message with the trained forest, as a stream with an exactly-once sink.
+
+    A later run with the same ``state_dir`` scores what has arrived since.
+    """
     from shiftlens.plans.models import FEATURES, fitted_model
     from shiftlens.operators.models import score
     from shiftlens.streaming.monitor import run_available
 
     model = fitted_model(spark, data_dir)  # loaded once for the whole stream
-    out = run_dir(spark, "score_feature_stream")
+    out = state_dir or run_dir(spark, "score_feature_stream")
 
     def write_scores(batch: DataFrame, batch_id: int) -> None:
         msgs = decode_messages(batch).dropna(subset=FEATURES)
         scored = score(model, msgs).select("topic", "msg_partition", "msg_offset", "prediction", "confidence")
         scored.write.mode("overwrite").parquet(f"{out}/scores/batch={batch_id}")
 
-    run_available(_stream_source(spark, data_dir), write_scores, f"{out}/checkpoint")
+    run_available(_stream_source(spark, data_dir, messages, ANY_ORDER_FILES), write_scores, f"{out}/checkpoint")
     return spark.read.schema(
         "topic string, msg_partition int, msg_offset long, prediction int, confidence double"
     ).parquet(f"{out}/scores")
 
 
+def clean_topic_relay(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, messages: DataFrame | None = None
+) -> DataFrame:
+    """Relay the topic to a clean topic and a dead-letter topic; report counts per source partition.
+
+    A later run with the same ``state_dir`` relays what has arrived since.
+    """
+    from shiftlens.streaming.monitor import run_available
+    from shiftlens.streaming.relay import TopicRelay
+
+    out = state_dir or run_dir(spark, "clean_topic_relay")
+    relay = TopicRelay(out)
+    run_available(_stream_source(spark, data_dir, messages, ANY_ORDER_FILES), relay.process, f"{out}/checkpoint", once=False)
+    return relay.report(spark)
+
+
+def message_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every top-level key in the accepted messages with its JSON types, spread and time span.
+
+    Keys come from the messages themselves, so a new one shows up by itself.
+    """
+    baseline = spark.read.parquet(table_path(data_dir, "baseline_rows")).columns
+    seen = key_types(raw_messages(spark, data_dir))
+    # the number of messages travels as a row without a key, so messages are read once
+    per = seen.groupBy("json_key", "json_type").agg(
+        F.count("*").alias("n_messages"), F.min("msg_ts").alias("first_msg_ts"), F.max("msg_ts").alias("last_msg_ts")
+    )
+    per = cut_lineage(per)
+    total = per.where("json_key IS NULL").agg(F.max("n_messages")).first()[0]
+    return per.where("json_key IS NOT NULL").select(
+        "json_key",
+        "json_type",
+        "n_messages",
+        (F.col("n_messages") / F.lit(total)).alias("share"),
+        "first_msg_ts",
+        "last_msg_ts",
+        F.col("json_key").isin(baseline).alias("in_baseline"),
+    )
+
+
+def check_metrics(checks: DataFrame) -> DataFrame:
+    """The scores of stream checks as metric samples, each holding from its check to the next.
+
+    ``metric, label, feature, check_no, sample_ts, value``: the mean PSI of a check, and the
+    PSI of each feature; ``label`` names the label that carries the feature.
+    """
+    scores = [("drift_detection_psi_score", "feature", "overall", "mean_psi")]
+    scores += [("feature_drift_psi_score", "feature_name", f, f"psi_{f}") for f in FEATURES5]
+    samples = [
+        F.struct(F.lit(m).alias("metric"), F.lit(k).alias("label"), F.lit(f).alias("feature"), F.col(c).alias("value"))
+        for m, k, f, c in scores
+    ]
+    return checks.select("check_no", F.col("last_msg_ts").alias("sample_ts"), F.inline(F.array(*samples)))
+
+
+def drift_incidents(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Alert episodes of the stream monitor's own checks under the drift rules.
+
+    The checks' scores are published as metric samples and the episodes as a table, both
+    under ``state_dir`` (by default a folder of this run).
+    """
+    out = state_dir or run_dir(spark, "drift_incidents")
+    check_metrics(stream_drift_monitor(spark, data_dir, f"{out}/monitor")).write.mode("overwrite").parquet(f"{out}/samples")
+    episodes = held_episodes(spark.read.parquet(f"{out}/samples"), read_table(spark, data_dir, "rule_specs"))
+    episodes.write.mode("overwrite").parquet(f"{out}/incidents")
+    return spark.read.parquet(f"{out}/incidents")
+
+
 # Reference SQL (DuckDB, tables as views under their names), used by the tests.
 
 CONSUMER_LAG_SQL = """

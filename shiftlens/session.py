@@ -9,6 +9,7 @@ one explicitly (as tests do).
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -88,6 +89,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/shiftlens/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder under the shared folder that all runs of ``job`` over one ``data_dir`` have in common."""
+    return f"{shared_dir(spark)}/shiftlens/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     spark = df.sparkSession

@@ -6,7 +6,8 @@ value must be UTF-8 text of one complete JSON object.  Decoding follows the
 producer's conventions:
 
 * ``feature1..feature5`` (double) and ``target`` (int): an absent key gives 0;
-  an explicit null, a bare NaN or a non-numeric value gives null.
+  an explicit null, a bare NaN or a value that is not a JSON number gives null
+  (the text ``"1.5"`` too).
 * ``event_ts``: the ``timestamp`` key as ISO-8601 text (zone-less means UTC);
   absent gives the broker time ``msg_ts``; unreadable text gives null.
 * extra keys are ignored.
@@ -26,7 +27,8 @@ from shiftlens.sources.tables import FEATURES5
 
 ENVELOPE = ["topic", "msg_partition", "msg_offset"]
 JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
 def kafka_envelope(df: DataFrame) -> DataFrame:
@@ -43,8 +45,10 @@ def kafka_envelope(df: DataFrame) -> DataFrame:
 
 def _text(df: DataFrame) -> DataFrame:
     txt = F.col("msg_value").cast("string")
+    # an object inside a value may repeat a key
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # as the only element of an array, the text cannot go on after its object unnoticed
-    items = F.from_json(F.concat(F.lit("["), txt, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
+    items = F.from_json(F.concat(F.lit("["), txt, F.lit("]")), "array<map<string,variant>>", JSON_OPTIONS)
     obj = F.when(F.size(items) == 1, F.get(items, F.lit(0)))
     trimmed = F.trim(txt, F.lit(" \t\r\n"))
     looks_object = trimmed.startswith("{") & trimmed.endswith("}")
@@ -57,11 +61,20 @@ def _text(df: DataFrame) -> DataFrame:
     return df.withColumn("_obj", obj).withColumn("_reason", reason)
 
 
+def json_kind(value: Column) -> Column:
+    """The JSON type of a parsed value: string, number, boolean, null, object or array."""
+    name = F.schema_of_variant(value)
+    kind = F.when(name.startswith("OBJECT"), "object").when(name.startswith("ARRAY"), "array")
+    for written, plain in _KINDS.items():
+        kind = kind.when(name == written, plain)
+    return kind.otherwise("number")
+
+
 def _number(obj: Column, key: str) -> Column:
-    """Absent key -> 0; null, NaN, infinite marker or non-numeric text -> null."""
+    """Absent key -> 0; null, NaN, infinite or not a JSON number -> null."""
     raw = obj.getItem(key)
-    v = F.when(raw.rlike(JSON_NUMBER), raw.try_cast("double"))
-    v = F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)
+    v = F.when(json_kind(raw) == "number", F.try_variant_get(raw, "$", "double"))
+    v = F.when(F.abs(v) < float("inf"), v)  # NaN is greater than all numbers
     return F.when(~F.map_contains_key(obj, key), F.lit(0.0)).otherwise(v)
 
 
@@ -80,12 +93,13 @@ def parse_messages(raw: DataFrame) -> DataFrame:
 
 
 def decode_messages(
-    raw: DataFrame, features: Sequence[str] = FEATURES5, label: str = "target", parsed: bool = False
+    raw: DataFrame, features: Sequence[str] = FEATURES5, label: str = "target", parsed: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Accepted messages as typed rows (see the module docstring)."""
+    """Accepted messages as typed rows (see the module docstring), with the raw columns ``keep``."""
     t = (raw if parsed else _text(raw)).where(F.col("_reason").isNull())
     obj = F.col("_obj")
-    ts_text = obj.getItem("timestamp")
+    ts = obj.getItem("timestamp")
+    ts_text = F.when(json_kind(ts) == "string", F.try_variant_get(ts, "$", "string"))
     event_ts = F.when(~F.map_contains_key(obj, "timestamp"), F.col("msg_ts")).otherwise(
         F.try_to_timestamp(ts_text)
     )
@@ -98,10 +112,26 @@ def decode_messages(
         *[_number(obj, f).alias(f) for f in features],
         _integer(obj, label).alias(label),
         event_ts.alias("event_ts"),
+        *keep,
     ]
     return t.select(*cols)
 
 
+def key_types(raw: DataFrame) -> DataFrame:
+    """One row per accepted message, top-level key and JSON type of its values: ``json_key, json_type, msg_ts``.
+
+    A key that one object repeats counts once per type.  Each message also gives one row
+    with a null key, so that counts by key can be set against all messages.
+    """
+    parsed = _text(raw).where(F.col("_reason").isNull())
+
+    def pair(entry: Column) -> Column:
+        return F.struct(entry["key"].alias("json_key"), json_kind(entry["value"]).alias("json_type"))
+
+    none = F.array(F.struct(F.lit(None).cast("string").alias("json_key"), F.lit(None).cast("string").alias("json_type")))
+    return parsed.select("msg_ts", F.inline(F.concat(none, F.array_distinct(F.transform(F.map_entries("_obj"), pair)))))
+
+
 def reject_messages(raw: DataFrame, parsed: bool = False) -> DataFrame:
     """Messages that cannot be decoded, with the reason and the value's byte length."""
     return (raw if parsed else _text(raw)).where(F.col("_reason").isNotNull()).select(
@@ -198,10 +228,21 @@ def message_source(spark, fmt: str, options: dict, schema: str | None = None, pa
     return reader.load(path)
 
 
-def message_stream_sink(df: DataFrame, fmt: str, options: dict, checkpoint: str, path: str | None = None):
-    """Publish a stream of ``msg_key, msg_value`` rows to Kafka or a folder; returns the query."""
-    out = df.select(F.col("msg_key").cast("string").alias("key"), F.col("msg_value").cast("string").alias("value"))
-    writer = out.writeStream.format(fmt).options(**options).option("checkpointLocation", checkpoint)
-    if fmt == "kafka":
-        return writer.start()
-    return writer.start(path)
+def publish_batch(rows: DataFrame, batch_id: int, path: str | None = None, options: dict | None = None) -> None:
+    """Publish one micro-batch of keyed messages to a topic folder, or to Kafka without ``path``.
+
+    In a folder the batch replaces what an earlier try of the same batch wrote, so a
+    replay sends nothing twice.  Kafka can only promise at least once: with the source
+    position in the columns ``topic, msg_partition, msg_offset``, it travels as headers,
+    by which readers can tell a message that was sent again.
+    """
+    if path:
+        rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        return
+    headers = F.array(*[
+        F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value"))
+        for c in ENVELOPE
+        if c in rows.columns
+    ])
+    sent = rows.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), headers.alias("headers"))
+    sent.write.format("kafka").options(**(options or {})).save()

@@ -37,6 +37,7 @@ SCHEMAS: dict[str, str] = {
         "hyperparameters string, model_path string, run_id string, training_date string"
     ),
     "metric_samples": "metric string, labels string, sample_ts timestamp, value double",
+    "slow_samples": "metric string, labels string, sample_ts timestamp, value double",
     "ops_records": "record_id long, recorded_at timestamp, kind string, attrs string",
     "consumer_offsets": (
         "group_id string, topic string, msg_partition int, committed_offset long, "
@@ -61,6 +62,7 @@ RECORD_KEYS: dict[str, list[str]] = {
     "predictions": ["pred_id"],
     "model_events": ["event_id"],
     "metric_samples": ["metric", "labels", "sample_ts"],
+    "slow_samples": ["metric", "labels", "sample_ts"],
     "consumer_offsets": ["group_id", "topic", "msg_partition", "committed_at"],
 }
 
@@ -85,23 +87,20 @@ def read_once(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.dropDuplicates(keys) if keys else df
 
 
-def is_dir(spark: SparkSession, path: str) -> bool:
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder, or None if there is none."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    status = file_status(spark, path)
+    return status is not None and status.isDirectory()
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a table as a stream of its files, with its declared schema.
 
-    A table stored as a folder is streamed as that folder; a table stored as a
-    single file is streamed from its parent folder with a file-name filter.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    path = table_path(data_dir, name)
-    if is_dir(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """What changes when a table is written again: its place, length and modification time."""
+    status = file_status(spark, table_path(data_dir, name))
+    return (str(status.getPath()), status.getLen(), status.getModificationTime())
