@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlens.session import cut_lineage
@@ -132,26 +132,25 @@ def running_sums(
 
 
 def carry_forward(
-    df: DataFrame, order_cols: Sequence[str], value: str, group_cols: Sequence[str], name: str, least: bool = False
+    df: DataFrame, order_cols: Sequence[str], value: str, group_cols: Sequence[str], name: str, of: str = "last"
 ) -> DataFrame:
-    """Add ``name``: the last non-null ``value`` (or the ``least``) up to each row of its group, in ``order_cols`` order.
+    """Add ``name``: the last non-null ``value`` up to each row of its group, in ``order_cols`` order.
 
     This joins two event streams as of each other's times once they are stacked: one
     side sets ``value``, the other leaves it null and finds what held at its time.  Each
     block carries on its own, and a small table of the blocks' values carries across
-    them, so a group with most of the rows spans many tasks.
+    them, so a group with most of the rows spans many tasks.  ``of`` can also be "min"
+    or "max": the least or greatest value so far.
     """
-
-    def held(c: str, window) -> Column:
-        return F.min(c).over(window) if least else F.last(c, ignorenulls=True).over(window)
+    choose = {"last": lambda c: F.last(c, ignorenulls=True), "min": F.min, "max": F.max}[of]
 
     blocks = _sorted_blocks(df, [*group_cols, *order_cols], None)
     here = Window.partitionBy("_b", *group_cols).orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.min(value) if least else F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_rid")))
+    end = F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_rid"))) if of == "last" else choose(value)
     ends = blocks.groupBy("_b", *group_cols).agg(end.alias("_end"))
     before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    ends = ends.select(F.col("_b").alias("_eb"), *[F.col(c).alias(f"_e_{c}") for c in group_cols], held("_end", before).alias("_before"))
+    ends = ends.select(F.col("_b").alias("_eb"), *[F.col(c).alias(f"_e_{c}") for c in group_cols], choose("_end").over(before).alias("_before"))
     same = [F.col("_b") == F.col("_eb"), *[F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in group_cols]]
-    out = blocks.withColumn("_in", held(value, here)).join(ends, same)
-    now = F.least("_in", "_before") if least else F.coalesce("_in", "_before")
+    out = blocks.withColumn("_in", choose(value).over(here)).join(ends, same)
+    now = {"last": F.coalesce, "min": F.least, "max": F.greatest}[of]("_in", "_before")
     return out.withColumn(name, now).drop("_rid", "_b", "_eb", "_in", "_before", *[f"_e_{c}" for c in group_cols])
