@@ -3,12 +3,14 @@
 All ways to cut a text into pieces form a lattice.  A forward Viterbi pass gives
 every position the best score with which it can be reached; that is the exact
 remaining cost for an A-star search that starts at the end, so the search only
-opens positions on its n best paths.
+opens positions on its n best paths.  Among equal scores it goes on with the newest
+path, and it leaves a position after n visits, so ties do not multiply.
 
-No piece holds a blank except at its start.  The lattice therefore falls apart
-before every blank, and each different word of a slice is solved once, all words
-side by side in numpy.  A text's n best segmentations differ from its best one only
-in the n - 1 words whose second-best cut costs least, so only those are searched.
+No piece holds a blank behind another character.  The lattice therefore falls apart
+before every run of blanks.  Such a run and the word behind it are a unit, and each
+different unit of a slice is solved once, all of them side by side in numpy.  Very long
+units are few and solved one by one.  A text's n best segmentations differ from its best one only
+in the n - 1 units whose second-best cut costs least, so only those are searched.
 
 Piece scores follow Zipf's law over the vocabulary, which lists the most frequent
 pieces first.
@@ -34,7 +36,6 @@ from shiftlens.llm.text import (
     ranges,
     read_documents,
     segment_hashes,
-    segments,
     text_slices,
 )
 
@@ -44,9 +45,12 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BITS = 20
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _CELLS = np.uint64((1 << _BITS) - 1)
-_SLICE = 12 << 20
-#: Words whose n best segmentations a worker keeps.
-_SOLVED = 100_000
+#: Bytes of text solved together; a worker's memory is a small multiple of it.
+_SLICE = 3 << 20
+#: Bytes of the units whose n best segmentations a worker keeps.
+_SOLVED = 200_000
+#: Longer units, in bytes, are solved one by one.
+_LONG = 192
 _FAR = -1e18
 
 
@@ -68,17 +72,17 @@ class PieceLattice:
                 self.surfaces[i], self.byte_ids[value] = bytes([value]), i
             elif not special[i]:
                 self.surfaces[i] = model.id_to_piece(i).replace("▁", " ").encode()
-                if b" " not in self.surfaces[i][1:]:  # pieces of several blanks are not used
+                if b" " not in self.surfaces[i].lstrip(b" "):
                     rank += 1
                     self.scores[i] = -np.log(rank + 1)
                     plain.append(i)
         if b" " not in self.surfaces:
             raise ValueError(f"{path}: no piece for a single blank")
-        self.blank = self.surfaces.index(b" ")
         self.scores[self.byte_ids] = -np.log(rank + 1) - 1
         self.piece_of = {self.surfaces[i]: i for i in plain}
         self.solved: dict[tuple[bytes, int], list[tuple[float, list[int]]]] = {}
-        self.prefixes = {x[:k] for x in self.piece_of for k in range(1, len(x) + 1)}
+        self.solved_bytes = 0
+        self.endings = {x[k:] for x in self.piece_of for k in range(len(x))}
         self.score_of = self.scores.tolist().__getitem__
         keys, prefixes = [], set()
         for i in plain:
@@ -121,59 +125,61 @@ class PieceLattice:
             ids.append(self.ids[key[same]])
         return np.concatenate(who), np.concatenate(ids)
 
-    def spell(self, text: bytes, at: int) -> list[int]:
-        """The byte pieces of the character at ``at`` if it has no piece of its own, else none."""
-        width = int(_WIDTH[text[at]])
-        char = text[at : at + width]
-        return [] if char in self.piece_of else [int(self.byte_ids[b]) for b in char]
-
-    def edges(self, word: bytes) -> list[tuple[int, int, list[int], float]]:
-        """(from, to, pieces, score) of every piece and every spelled character of one word."""
-        out = []
-        for a in range(len(word)):
-            if word[a] & 0xC0 == 0x80:
+    def into(self, text: bytes, place: int) -> list[tuple[int, list[int], float]]:
+        """(from, pieces, score) of every piece, or spelled character, that ends at ``place``."""
+        found = []
+        for a in range(place - 1, -1, -1):
+            part = text[a:place]
+            if part not in self.endings:
+                break
+            if part in self.piece_of:
+                piece = self.piece_of[part]
+                found.append((a, [piece], self.score_of(piece)))
+        a = place - 1
+        while a > 0 and text[a] & 0xC0 == 0x80:
+            a -= 1
+        if text[a:place] not in self.piece_of and a + int(_WIDTH[text[a]]) == place:
+            found.append((a, [int(self.byte_ids[b]) for b in text[a:place]], (place - a) * self.score_of(int(self.byte_ids[0]))))
+        return found
+
+    def forward(self, text: bytes) -> list[float]:
+        """The best score with which each place can be reached, for one unit."""
+        best = [0.0] + [_FAR] * len(text)
+        for b in range(1, len(text) + 1):
+            for a, _, score in self.into(text, b):
+                if best[a] + score > best[b]:
+                    best[b] = best[a] + score
+        return best
+
+    def best_paths(self, text: bytes, forward: list[float], n: int) -> list[tuple[float, list[int]]]:
+        """The ``n`` best ways to cut ``text``, best first, by A-star from the end."""
+        queue = [(-forward[-1], 0, len(text), 0.0, None)]
+        visits: dict[int, int] = {}
+        out, turn = [], 0
+        while queue and len(out) < n:
+            _, _, place, done, path = heappop(queue)
+            if place == 0:
+                found = []
+                while path:
+                    found += path[0]
+                    path = path[1]
+                out.append((done, found))
                 continue
-            found = []
-            for b in range(a + 1, len(word) + 1):
-                if word[a:b] not in self.prefixes:
-                    break
-                if word[a:b] in self.piece_of:
-                    found.append((b, [self.piece_of[word[a:b]]]))
-            spelled = self.spell(word, a)
-            found += [(a + len(spelled), spelled)] if spelled else []
-            out += [(a, b, pieces, sum(map(self.score_of, pieces))) for b, pieces in found]
-        return out
+            # what comes here after n better ways on to the end is on none of the n best paths
+            if visits.get(place, 0) == n:
+                continue
+            visits[place] = visits.get(place, 0) + 1
+            for a, pieces, score in self.into(text, place):
+                if forward[a] > _FAR / 2:
+                    turn -= 1  # the newest comes first among equals, and rounding makes no difference
+                    heappush(queue, (round(-(forward[a] + score + done), 7), turn, a, done + score, (pieces, path)))
+        return sorted(out, key=lambda x: -x[0])
 
 
 #: Bytes of the character that begins with each byte.
 _WIDTH = np.array([1] * 0xC0 + [2] * 0x20 + [3] * 0x10 + [4] * 0x10)
 
 
-def best_paths(
-    edges: list[tuple[int, int, list[int], float]], forward: list[float], n: int
-) -> list[tuple[float, list[int]]]:
-    """The ``n`` best paths from place 0 to the last one, best first, by A-star from the end."""
-    into: dict[int, list[tuple[int, list[int], float]]] = {}
-    for a, b, pieces, score in edges:
-        into.setdefault(b, []).append((a, pieces, score))
-    queue = [(-forward[-1], 0, len(forward) - 1, 0.0, None)]
-    out, turn = [], 0
-    while queue and len(out) < n:
-        _, _, place, done, path = heappop(queue)
-        if place == 0:
-            found = []
-            while path:
-                found += path[0]
-                path = path[1]
-            out.append((done, found))
-            continue
-        for a, pieces, score in into.get(place, ()):
-            if forward[a] > _FAR / 2:
-                turn += 1
-                heappush(queue, (-(forward[a] + score + done), turn, a, done + score, (pieces, path)))
-    return out
-
-
 class _Words:
     """The solved lattices of some different words.
 
@@ -185,7 +191,7 @@ class _Words:
         starts = np.cumsum(sizes) - sizes
         self.lattice, self.data, self.starts, self.sizes = lattice, data, starts, sizes
         order = np.argsort(-sizes, kind="stable")
-        starts, longest = starts[order], int(sizes.max())
+        starts, longest = starts[order], int(sizes.max(initial=0))
         reach = np.searchsorted(-sizes[order], -np.arange(longest + 2), "right")  # words of at least so many bytes
         columns = [data[starts[: reach[k + 1]] + k] for k in range(longest)]
         offset = self.offset = np.concatenate([[0], np.cumsum(reach[: longest + 1])])
@@ -235,7 +241,7 @@ class _Words:
     def _walk(self, piece: np.ndarray, step: np.ndarray) -> None:
         """Follow all best paths back together; sets the pieces of every word."""
         alive, place = np.arange(len(self.sizes)), self.sizes.copy()
-        who, where, what = [], [], []
+        who, where, what = ([np.zeros(0, np.int64)] for _ in range(3))
         while len(alive):
             at = self.offset[place] + self.rank[alive]
             came, found = place - step[at], piece[at].astype(np.int64)
@@ -251,16 +257,30 @@ class _Words:
         self.pieces, self.count = what[order], np.bincount(who, minlength=len(self.sizes))
         self.begin = np.cumsum(self.count) - self.count
 
+    def add_long(self, texts: list[bytes], n: int) -> None:
+        """Append long units, each solved on its own; their paths are kept with this slice."""
+        self.long = [self.lattice.best_paths(t, self.lattice.forward(t), max(n, 2)) for t in texts]
+        best = [p[0] for p in self.long]
+        self.total = np.append(self.total, [score for score, _ in best])
+        self.gap = np.append(self.gap, [p[0][0] - p[1][0] if len(p) > 1 else np.inf for p in self.long])
+        self.pieces = np.concatenate([self.pieces, *[np.array(x, np.int64) for _, x in best]])
+        self.count = np.append(self.count, [len(x) for _, x in best]).astype(np.int64)
+        self.begin = np.cumsum(self.count) - self.count
+
     def paths(self, word: int, n: int) -> list[tuple[float, list[int]]]:
-        """The n best segmentations of one word: (score, pieces)."""
+        """The n best segmentations of one unit: (score, pieces)."""
+        if word >= len(self.sizes):
+            return self.long[word - len(self.sizes)][:n]
         text = self.data[self.starts[word] : self.starts[word] + self.sizes[word]].tobytes()
-        solved = self.lattice.solved
-        if (text, n) not in solved:
-            if len(solved) >= _SOLVED:
-                solved.clear()
+        lattice = self.lattice
+        if (text, n) not in lattice.solved:
+            if lattice.solved_bytes > _SOLVED:
+                lattice.solved.clear()
+                lattice.solved_bytes = 0
             forward = self.forward[self.offset[: len(text) + 1] + self.rank[word]].tolist()
-            solved[text, n] = best_paths(self.lattice.edges(text), forward, n)
-        return solved[text, n]
+            lattice.solved[text, n] = lattice.best_paths(text, forward, n)
+            lattice.solved_bytes += len(text)
+        return lattice.solved[text, n]
 
 
 @lru_cache
@@ -309,32 +329,30 @@ _ALTERNATIVES = pa.list_(
 
 def _encode(batches: Iterable[pa.RecordBatch], lattice: PieceLattice, n: int) -> Iterator[pa.RecordBatch]:
     for ids, data, bounds in text_slices(batches, _SLICE):
-        starts, ends, upto = segments(data, bounds, _BLANK)
-        hashes, first, word = np.unique(segment_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        # the words of this slice, a blank before each; the last one is a blank alone
-        sizes = np.append(ends[first] - starts[first], 0) + 1
-        text = np.full(int(sizes.sum()), 32, np.uint8)
-        heads = np.cumsum(sizes) - sizes
-        text[ranges(heads + 1, sizes - 1)] = data[ranges(starts[first], sizes[:-1] - 1)]
-        words = _Words(lattice, text, sizes)
-        # blanks that no word follows: before another blank or at the end of a text; each text has one blank before it
-        doc_of = np.repeat(np.arange(len(ids)), np.diff(upto))
-        blanks = np.flatnonzero(_BLANK[data])
-        owner = np.searchsorted(bounds, blanks, "right") - 1
-        follows = np.append(data, 32)[blanks + 1]
-        alone = (follows == 32) | (blanks + 1 == bounds[owner + 1])
-        filled = np.flatnonzero(np.diff(bounds))
-        opening = filled[data[bounds[filled]] == 32]
-        doc = np.concatenate([doc_of, owner[alone], opening])
-        place = np.concatenate([starts, blanks[alone] + 1, bounds[opening]])
-        unit = np.concatenate([word, np.full(len(doc) - len(word), len(hashes))])
-        rank = np.concatenate([np.full(len(word), 1), np.zeros(len(doc) - len(word), int)])
-        if len(doc) > len(word):
-            order = np.lexsort((rank, place, doc))
-            doc, unit = doc[order], unit[order]
+        # a blank before each text that is not empty; then a unit begins with each run of blanks
+        filled = np.diff(bounds) > 0
+        shift = np.concatenate([[0], np.cumsum(filled)])
+        text = np.full(len(data) + shift[-1], 32, np.uint8)
+        text[np.arange(len(data)) + np.repeat(shift[1:], np.diff(bounds))] = data
+        edges = bounds + shift
+        begins = _BLANK[text]
+        begins[1:] &= ~_BLANK[text[:-1]]
+        begins[edges[:-1][filled]] = True
+        starts = np.flatnonzero(begins)
+        sizes = np.diff(starts, append=len(text))
+        _, first, unit = np.unique(segment_hashes(text, starts, starts + sizes), return_index=True, return_inverse=True)
+        # the different units, short ones first
+        order = np.argsort(sizes[first] > _LONG, kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        first, unit = first[order], place[unit]
+        long = first[sizes[first] > _LONG]
+        first = first[: len(first) - len(long)]
+        words = _Words(lattice, text[ranges(starts[first], sizes[first])], sizes[first])
+        words.add_long([text[starts[k] : starts[k] + sizes[k]].tobytes() for k in long], n)
+        upto = np.searchsorted(starts, edges)
         counts = words.count[unit]
         pieces = words.pieces[ranges(words.begin[unit], counts)]
-        upto = np.searchsorted(doc, np.arange(len(ids) + 1))
         before = np.concatenate([[0], np.cumsum(counts)])
         cuts = before[upto]
         score = np.concatenate([[0], np.cumsum(words.total[unit])])[upto]
