@@ -13,6 +13,12 @@ alone, is then compared whole, on short sketches of the sets.  A pair at
 similarity 0.8 shares all levels of some tree with a chance of 0.997, however
 crowded its region is.  Every candidate is confirmed on the full sets.
 
+A region of n rows can have n * n near pairs, but it takes only n links to join them.
+So each task keeps a few forests: a pair goes into the first forest that does not join
+its ends yet, and is left out if all do.  As long as the last forest's pairs are
+confirmed, whatever was left out is joined as well.  If one is not, the regions are
+compared again with more forests, until nothing that matters is left out.
+
 Documents with equal sets are first reduced to one representative, so thousands
 of exact copies cost one.
 """
@@ -43,6 +49,8 @@ REGION = 512
 BLOCK = 4096
 #: Standard errors by which the similarity of two sketches may fall short.
 SLACK = 3
+#: Forests of near pairs that a crowded region gives at first; in each turn after that eight times as many.
+FORESTS = 3
 #: Pairs of each document that are confirmed first; in each turn after that eight times as many, if still apart.
 FIRST_PAIRS = 3
 
@@ -179,7 +187,29 @@ def candidate_pairs(signatures: DataFrame) -> DataFrame:
     )
 
 
-def _compared(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _forests(near: Callable[[int], np.ndarray], groups: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray, int]]:
+    """Enough pairs (row, partners, forest from 1) of the near ones to link whatever they link.
+
+    ``near(row)`` gives the later rows near a row.  Rows of one group count as joined.
+    """
+    joined = np.repeat(np.unique(groups, return_inverse=True)[1][None], most, 0)
+    for row in range(len(groups)):
+        left = near(row)
+        left = left[joined[-1][left] != joined[-1][row]]
+        for k in range(most):
+            if not len(left):
+                break
+            trees, first = np.unique(joined[k][left], return_index=True)
+            first = first[trees != joined[k][row]]
+            if len(first):
+                yield row, left[first], k + 1
+                merged = np.zeros(len(groups), bool)
+                merged[trees] = True
+                joined[k][merged[joined[k]]] = joined[k][row]
+                left = np.delete(left, first)
+
+
+def _compared(batches: Iterable[pa.RecordBatch], percent: int, forests: int) -> Iterator[pa.RecordBatch]:
     """Pairs of different groups with near sketches, from rows that are sorted by region."""
     hashes, share = TREES * LEVELS, percent / 100
     alike = share + (1 - share) / 4  # two bits are also equal by chance
@@ -187,15 +217,25 @@ def _compared(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.Re
     ones = np.uint64(0x5555555555555555)
 
     def pairs(ids: np.ndarray, groups: np.ndarray, sketches: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for first in range(0, len(ids) if (groups != groups[0]).any() else 0, 32):
-            differ = np.zeros((min(32, len(ids) - first), len(ids) - first), np.int64)
-            for word in sketches.T:
-                apart = word[first : first + 32, None] ^ word[first:]
-                differ += np.bitwise_count((apart | apart >> np.uint64(1)) & ones)
-            a, b = np.nonzero((differ <= most) & (groups[first : first + 32, None] != groups[first:]))
-            a, b = ids[first + a], ids[first + b]
-            if len(a):
-                yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+        if (groups == groups[0]).all():
+            return
+        block = [-32, np.zeros((0, 0), bool)]
+
+        def near(row: int) -> np.ndarray:
+            if row >= block[0] + 32:
+                differ = np.zeros((min(32, len(ids) - row), len(ids) - row), np.int64)
+                for word in sketches.T:
+                    apart = word[row : row + 32, None] ^ word[row:]
+                    differ += np.bitwise_count((apart | apart >> np.uint64(1)) & ones)
+                block[:] = row, differ <= most
+            first, found = block
+            return np.flatnonzero(found[row - first, row - first :]) + row
+
+        found = [(np.full(len(b), row), b, np.full(len(b), k, np.int32)) for row, b, k in _forests(near, groups, forests)]
+        if found:
+            a, b, forest = map(np.concatenate, zip(*found))
+            a, b = ids[a], ids[b]
+            yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(forest)], names=["a", "b", "forest"])
 
     held: list[tuple[np.ndarray, ...]] = []  # the region that the last batch broke off
     for batch in batches:
@@ -220,9 +260,11 @@ def _crowded(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(joinable(sizes, sizes.count()), key)
 
 
-def crowded_pairs(signatures: DataFrame, percent: int) -> DataFrame:
+def crowded_pairs(signatures: DataFrame, percent: int, forests: int = FORESTS) -> DataFrame:
     """Pairs (a, b), a < b, of different groups with near sketches that share a crowded region of some order.
 
+    Each region gives the pairs of so many ``forests``; ``forest`` is the last that a pair is in.
+
     ``signatures`` has the ``component`` of each document so far.  A region of more
     than ``BLOCK`` rows is dealt into blocks, and each two blocks meet in one task.
     """
@@ -240,10 +282,11 @@ def crowded_pairs(signatures: DataFrame, percent: int) -> DataFrame:
     dealt = _crowded(near, "region").select(
         "doc_id", "component", "sketch", "region", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")
     ).withColumn("region", F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))).drop("own", "other")
-    found = dealt.repartition("region").sortWithinPartitions("region").mapInArrow(
-        partial(_compared, percent=percent), "a long, b long"
+    # in order of ids, different trees choose the same pairs
+    found = dealt.repartition("region").sortWithinPartitions("region", "doc_id").mapInArrow(
+        partial(_compared, percent=percent, forests=forests), "a long, b long, forest int"
     )
-    return found.groupBy("a", "b").agg(F.count("*").alias("trees"), F.lit(0).cast("long").alias("levels"))
+    return found.groupBy("a", "b").agg(F.count("*").alias("trees"), F.lit(0).cast("long").alias("levels"), F.max("forest").alias("forest"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -291,6 +334,13 @@ def _linked(
     return groups
 
 
+def _still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different groups."""
+    for c in "ab":
+        pairs = pairs.join(groups.select(F.col("id").alias(c), F.col("component").alias(f"g{c}")), c, "left")
+    return pairs.where(F.coalesce("ga", "a") != F.coalesce("gb", "b"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
@@ -314,8 +364,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     alone = filled.select("doc_id", "keys", "sketch").join(sizes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     groups = _linked(candidate_pairs(alone), texts, sizes, None, words, percent)
-    grouped = alone.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    groups = _linked(crowded_pairs(cut_lineage(grouped), percent), texts, sizes, groups, words, percent)
+    forests, missed = FORESTS, True
+    while missed:
+        grouped = alone.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        pairs = cut_lineage(crowded_pairs(cut_lineage(grouped), percent, forests))
+        groups = _linked(pairs.drop("forest"), texts, sizes, groups, words, percent)
+        missed = not _still_apart(pairs.where(F.col("forest") == forests), groups).isEmpty()
+        forests *= 8
 
     whole = leaders.join(groups.withColumnRenamed("id", "leader"), "leader", "left").select(
         *same, F.coalesce("component", "leader").alias("component_id")
