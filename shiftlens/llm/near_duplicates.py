@@ -49,7 +49,7 @@ REGION = 512
 BLOCK = 4096
 #: Standard errors by which the similarity of two sketches may fall short.
 SLACK = 3
-#: Forests of near pairs that a crowded region gives at first; in each turn after that eight times as many.
+#: Forests of near pairs that a crowded region gives at first; in each turn after that 64 times as many.
 FORESTS = 3
 #: Pairs of each document that are confirmed first; in each turn after that eight times as many, if still apart.
 FIRST_PAIRS = 3
@@ -364,13 +364,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     alone = filled.select("doc_id", "keys", "sketch").join(sizes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     groups = _linked(candidate_pairs(alone), texts, sizes, None, words, percent)
-    forests, missed = FORESTS, True
+    forests, missed, known = FORESTS, True, None
     while missed:
         grouped = alone.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         pairs = cut_lineage(crowded_pairs(cut_lineage(grouped), percent, forests))
-        groups = _linked(pairs.drop("forest"), texts, sizes, groups, words, percent)
+        new = pairs if known is None else pairs.join(known, ["a", "b"], "left_anti")
+        groups = _linked(new.drop("forest"), texts, sizes, groups, words, percent)
         missed = not _still_apart(pairs.where(F.col("forest") == forests), groups).isEmpty()
-        forests *= 8
+        forests, known = 64 * forests, pairs.select("a", "b")
 
     whole = leaders.join(groups.withColumnRenamed("id", "leader"), "leader", "left").select(
         *same, F.coalesce("component", "leader").alias("component_id")
