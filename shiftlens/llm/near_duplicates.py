@@ -16,8 +16,9 @@ crowded its region is.  Every candidate is confirmed on the full sets.
 A region of n rows can have n * n near pairs, but it takes only n links to join them.
 So each task keeps a few forests: a pair goes into the first forest that does not join
 its ends yet, and is left out if all do.  As long as the last forest's pairs are
-confirmed, whatever was left out is joined as well.  If one is not, the regions are
-compared again with more forests, until nothing that matters is left out.
+confirmed, whatever was left out is joined as well.  If one is not, the documents that
+the last forest reaches are compared by their full sets inside the tasks, which give
+only the links that join two groups.
 
 Documents with equal sets are first reduced to one representative, so thousands
 of exact copies cost one.
@@ -47,10 +48,12 @@ REACH = 2
 REGION = 512
 #: Rows of a region that one task compares with as many others.
 BLOCK = 4096
+#: Documents compared by full sets with as many others in one task.
+SETS_BLOCK = 512
 #: Standard errors by which the similarity of two sketches may fall short.
 SLACK = 3
-#: Forests of near pairs that a crowded region gives at first; in each turn after that 64 times as many.
-FORESTS = 3
+#: Forests of near pairs that a crowded region gives.
+FORESTS = 8
 #: Pairs of each document that are confirmed first; in each turn after that eight times as many, if still apart.
 FIRST_PAIRS = 3
 
@@ -341,6 +344,79 @@ def _still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where(F.coalesce("ga", "a") != F.coalesce("gb", "b"))
 
 
+def _links(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between different groups, confirmed on full sets, from rows sorted by region.
+
+    A region holds one block of rows, or two that are only compared with each other.
+    """
+    columns = ["region", "own", "doc_id", "component"]
+
+    def links(blocks: np.ndarray, ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
+        joined, across = groups.copy(), (blocks != blocks[0]).any()
+        codes = np.unique(shingles, return_inverse=True)[1]
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        held = np.zeros(int(codes.max()) + 1, np.int32)
+        a, b = [], []
+        for row in range(len(ids) - 1):
+            later = slice(row + 1, None)
+            able = (joined[later] != joined[row]) & (100 * np.minimum(sizes[row], sizes[later]) >= percent * np.maximum(sizes[row], sizes[later]))
+            if across:
+                able &= blocks[later] != blocks[row]
+            if not able.any():
+                continue
+            own = codes[starts[row] : starts[row + 1]]
+            held[own] = 1
+            common = np.add.reduceat(held[codes[starts[row + 1] :]], starts[row + 1 : -1] - starts[row + 1])
+            held[own] = 0
+            for other in np.flatnonzero(able & (100 * common >= percent * (sizes[row] + sizes[later] - common))) + row + 1:
+                if joined[other] != joined[row]:
+                    joined[joined == joined[other]] = joined[row]
+                    a.append(ids[row])
+                    b.append(ids[other])
+        return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    held: list[tuple[np.ndarray, ...]] = []
+    for batch in batches:
+        rows = [batch.column(c).to_numpy() for c in columns]
+        sets = batch.column("shingles")
+        sizes, flat = np.diff(sets.offsets.to_numpy()), sets.flatten().to_numpy()
+        at = np.concatenate([[0], np.cumsum(sizes)])
+        cuts = [0, *(np.flatnonzero(np.diff(rows[0])) + 1), len(batch)] if len(batch) else [0]
+        for lo, hi in zip(cuts[:-1], cuts[1:]):
+            if held and held[0][0][0] != rows[0][lo]:
+                yield links(*(np.concatenate(c) for c in list(zip(*held))[1:]))
+                held = []
+            held.append((*(r[lo:hi] for r in rows), sizes[lo:hi], flat[at[lo] : at[hi]]))
+    if held:
+        yield links(*(np.concatenate(c) for c in list(zip(*held))[1:]))
+
+
+def links_left_out(last: DataFrame, before: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join ``groups``, among the documents that the pairs ``last`` of the last forest reach.
+
+    A pair that no forest took lies between documents that the last forest connects, by
+    its pairs and the groups ``before`` them.  Each such cluster is compared whole: dealt
+    into blocks, of which each two meet in one task.
+    """
+    a, b = (before.select(F.col("doc_id").alias(c), F.col("component").alias(f"g{c}")) for c in "ab")
+    clusters = connected_components(last.join(a, "a").join(b, "b").select(F.col("ga").alias("a"), F.col("gb").alias("b")))
+    rows = before.join(clusters.select(F.col("id").alias("component"), F.col("component").alias("cluster")), "component").drop("component")
+    now = groups.select(F.col("id").alias("doc_id"), "component")
+    rows = cut_lineage(rows.join(now, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+    several = rows.groupBy("cluster").agg(F.count("*").alias("size"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    rows = rows.join(several.where("lo != hi").select("cluster", "size"), "cluster")
+    sets = texts.join(rows.select("doc_id"), "doc_id", "left_semi").mapInArrow(
+        partial(_full_sets, words=words), "doc_id long, shingles array<long>"
+    ).dropDuplicates(["doc_id"])
+    blocks = F.ceil(F.col("size") / SETS_BLOCK)
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    met = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    region = F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other"))
+    dealt = met.select(region.alias("region"), "own", "doc_id", "component").join(sets, "doc_id")
+    found = dealt.repartition("region").sortWithinPartitions("region", "doc_id").mapInArrow(partial(_links, percent=percent), "a long, b long")
+    return cut_lineage(found)
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
@@ -364,14 +440,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     alone = filled.select("doc_id", "keys", "sketch").join(sizes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     groups = _linked(candidate_pairs(alone), texts, sizes, None, words, percent)
-    forests, missed, known = FORESTS, True, None
-    while missed:
-        grouped = alone.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        pairs = cut_lineage(crowded_pairs(cut_lineage(grouped), percent, forests))
-        new = pairs if known is None else pairs.join(known, ["a", "b"], "left_anti")
-        groups = _linked(new.drop("forest"), texts, sizes, groups, words, percent)
-        missed = not _still_apart(pairs.where(F.col("forest") == forests), groups).isEmpty()
-        forests, known = 64 * forests, pairs.select("a", "b")
+    grouped = alone.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    grouped = cut_lineage(grouped)
+    pairs = cut_lineage(crowded_pairs(grouped, percent))
+    groups = _linked(pairs.drop("forest"), texts, sizes, groups, words, percent)
+    last = pairs.where(F.col("forest") == FORESTS)
+    if not _still_apart(last, groups).isEmpty():
+        links = links_left_out(last, grouped.select("doc_id", "component"), groups, texts, words, percent)
+        groups = connected_components(links.union(groups))
 
     whole = leaders.join(groups.withColumnRenamed("id", "leader"), "leader", "left").select(
         *same, F.coalesce("component", "leader").alias("component_id")
