@@ -29,7 +29,7 @@ def _star(edges: DataFrame, keep: Column, rows: int) -> DataFrame:
     neighbours v move.  The least node comes from a map-side aggregate, so a node
     with very many neighbours never stands in one group.
     """
-    least = edges.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    least = edges.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")).coalesce(1 + rows // 100_000)
     moved = edges.join(joinable(least, rows), "u").where(keep).select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = least.select("u", F.col("m").alias("v"))
     return moved.union(own).where("u != v")
