@@ -57,7 +57,7 @@ CHAR_CLASSES = {
 CHAR_LIMIT, MIN_CHARS = 0.2, 300
 WORD_LIMIT, MIN_WORDS = 0.5, 50
 
-SIGNS = byte_set(b"[#*$%&|<>]")
+SIGNS = byte_set(b"#*$%&|<>")
 _LINE_END = byte_set(b"\n")
 _WINDOW = 5
 
