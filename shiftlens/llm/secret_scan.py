@@ -4,9 +4,9 @@ Known forms are found by pattern (assignments to names such as ``password``,
 access keys, long hexadecimal strings).  Their values are also the labelled
 samples of random strings, and the corpus's ordinary words those of ordinary
 identifiers.  From both, two character Markov models are trained (how often each
-character follows each other one).  A long string of letters and digits that no
-known form covers counts as a secret when the first model explains it much better
-than the second.
+character follows each other one).  Every other string of key characters counts as
+a secret when the first model explains it much better than the second: the
+log-likelihood ratio is summed over the string, so a short one needs stranger pairs.
 """
 
 from __future__ import annotations
@@ -35,12 +35,14 @@ _NOT_SYMBOL = ~byte_set(_SYMBOLS)
 _CODES = np.full(256, len(_SYMBOLS), np.int64)
 _CODES[np.frombuffer(_SYMBOLS, np.uint8)] = np.arange(len(_SYMBOLS))
 _N = len(_SYMBOLS) + 1  # the last code stands for any other character
-_LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}", re.ASCII)
 
-#: Least length of a random string, and the least mean log-likelihood ratio (natural log) per character.
-LEAST_LENGTH, LEAST_RATIO = 20, 0.7
-#: Samples that each character pair starts with in both models: any string is possible.
-PRIOR = 20.0
+#: Least log-likelihood ratio (natural log) of a whole string, random against ordinary.
+LEAST_RATIO = 24.0
+#: Samples that each character pair starts with among the ordinary words: any string is possible.
+PRIOR = 1.0
+#: Shares of evenly drawn characters: among random strings, whose samples may all be of one kind, and among
+#: ordinary words, which keeps one rare pair from deciding in a large corpus.
+EVEN_SHARE, ODD_SHARE = 0.5, 0.01
 
 
 class Span(NamedTuple):
@@ -61,19 +63,19 @@ def known_secrets(text: str) -> list[Span]:
     return sorted(found)
 
 
-def random_strings(text: str, ratios: np.ndarray, covered: list[Span]) -> list[Span]:
-    """Long strings of letters and digits that look random and overlap no span of ``covered``."""
-    out = []
-    for m in _LONG.finditer(text):
-        value = m[0]
-        if len(value) < LEAST_LENGTH or value.isdigit() or value.isalpha():
-            continue
-        if any(s.start < m.end() and m.start() < s.end for s in covered):
-            continue
-        codes = _CODES[np.frombuffer(value.encode(), np.uint8)]
-        if ratios[codes[:-1], codes[1:]].mean() >= LEAST_RATIO and any(c.isdigit() for c in value):
-            out.append(Span(m.start(), 3, m.end(), value))
-    return out
+def random_runs(data: np.ndarray, bounds: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First bytes, and bytes after the last, of the strings of key characters that look random.
+
+    The ratio must be reached by all character pairs and also by the different ones,
+    so a line of dashes is no evidence, however long.
+    """
+    starts, ends, _ = segments(data, bounds, _NOT_SYMBOL)
+    codes = _CODES[data]
+    pairs = codes[:-1] * _N + codes[1:]
+    sums = np.concatenate([[0.0], np.cumsum(ratios.ravel()[pairs])])
+    likely = np.flatnonzero(sums[ends - 1] - sums[starts] >= LEAST_RATIO)
+    kept = [k for k in likely if ratios.ravel()[np.unique(pairs[starts[k] : ends[k] - 1])].sum() >= LEAST_RATIO]
+    return starts[kept], ends[kept]
 
 
 def _suspects(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -93,6 +95,30 @@ def _text(data: np.ndarray, bounds: np.ndarray, k: int) -> str:
     return data[bounds[k] : bounds[k + 1]].tobytes().decode()
 
 
+def _uncovered(spans: list[Span], covered: list[Span]) -> list[Span]:
+    """Those of ``spans`` that overlap none of ``covered``, which are sorted by start."""
+    if not covered or not spans:
+        return spans
+    starts = np.array([s.start for s in covered])
+    reach = np.maximum.accumulate([0, *(s.end for s in covered)])
+    return [s for s in spans if reach[np.searchsorted(starts, s.end)] <= s.start]
+
+
+def _secrets(data: np.ndarray, bounds: np.ndarray, ratios: np.ndarray) -> Iterator[tuple[int, str, list[Span]]]:
+    """Number, text and secrets of each text that may hold any."""
+    starts, ends = random_runs(data, bounds, ratios)
+    owners = np.searchsorted(bounds, starts, "right") - 1
+    for k in np.union1d(_suspects(data, bounds), owners):
+        text = _text(data, bounds, k)
+        known, found = known_secrets(text), []
+        mine = slice(*np.searchsorted(owners, [k, k + 1]))
+        if mine.start < mine.stop:
+            points = np.cumsum((data[bounds[k] : bounds[k + 1]] & 0xC0) != 0x80)  # code points up to each byte
+            for a, b in zip(points[starts[mine] - bounds[k]] - 1, points[ends[mine] - bounds[k] - 1]):
+                found.append(Span(int(a), 3, int(b), text[a:b]))
+        yield k, text, sorted(known + _uncovered(found, known))
+
+
 def _pair_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each character follows each other one, in known secrets (1) and in ordinary words (0)."""
     counts = np.zeros((2, _N * _N), np.int64)
@@ -118,18 +144,18 @@ def train_ratios(docs: DataFrame) -> np.ndarray:
     for label, pair, n in sums.groupBy("label", "pair").agg(F.sum("n")).collect():
         counts[label, pair] = n
     counts[0] = np.maximum(counts[0] - counts[1], 0)  # secrets stand among the words, too
-    counts = counts.reshape(2, _N, _N) + PRIOR
-    logs = np.log(counts / counts.sum(2, keepdims=True))
-    return logs[1] - logs[0]
+    ordinary, secret = counts.reshape(2, _N, _N)
+    ordinary = (ordinary + PRIOR) / (ordinary + PRIOR).sum(1, keepdims=True)
+    ordinary = ODD_SHARE / _N + (1 - ODD_SHARE) * ordinary
+    samples = secret.sum(1, keepdims=True)
+    secret = np.where(samples > 0, secret / np.maximum(samples, 1), 1 / _N)
+    return np.log(EVEN_SHARE / _N + (1 - EVEN_SHARE) * secret) - np.log(ordinary)
 
 
 def _scan(batches: Iterable[pa.RecordBatch], ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
     for ids, data, bounds in text_slices(batches):
         found: list[list[tuple]] = [[] for _ in range(len(ids))]
-        for k in _suspects(data, bounds):
-            text = _text(data, bounds, k)
-            spans = known_secrets(text)
-            spans = sorted(spans + random_strings(text, ratios, spans))
+        for k, _, spans in _secrets(data, bounds, ratios):
             found[k] = [{"kind": KINDS[s.kind], "start": s.start, "end": s.end} for s in spans]
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         yield pa.record_batch([ids, pa.array(found, kind)], names=["doc_id", "secrets"])
@@ -155,11 +181,9 @@ def _mask(batches: Iterable[pa.RecordBatch], ratios: np.ndarray) -> Iterator[pa.
         first = 0
         plain = pa.record_batch([texts.fill_null(""), pa.nulls(len(batch), pa.int64())], names=["text", "doc_id"])
         for ids, data, bounds in text_slices([plain]):
-            for k in _suspects(data, bounds):
-                text = _text(data, bounds, k)
-                spans = known_secrets(text)
+            for k, text, spans in _secrets(data, bounds, ratios):
                 out, upto = [], 0
-                for s in sorted(spans + random_strings(text, ratios, spans)):
+                for s in spans:
                     if s.end > upto:
                         out += [text[upto : s.start], "[secret]"] if s.start >= upto else []
                         upto = s.end
@@ -169,7 +193,11 @@ def _mask(batches: Iterable[pa.RecordBatch], ratios: np.ndarray) -> Iterator[pa.
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in column ``text`` replaced by ``[secret]``; all else stays as it is."""
+    """``docs`` with every secret in column ``text`` replaced by ``[secret]``; all else stays as it is.
+
+    Null and empty texts stay null and empty, repeated rows are each masked, and an
+    empty table gives no rows.
+    """
     ratios = train_ratios(docs)
     return docs.mapInArrow(lambda batches: _mask(batches, ratios), docs.schema)
 
