@@ -22,11 +22,13 @@ from shiftlens.llm.piece_encoder import encode_texts
 from shiftlens.llm.quality_rules import judge_documents
 from shiftlens.llm.secret_scan import mask_secrets
 from shiftlens.llm.text import read_documents
-from shiftlens.session import run_dir
+from shiftlens.session import cut_lineage, run_dir
 
 
 #: Column with the key of each row, from the first stage to the last one that needs it.
 ROW = "_row"
+#: Words of the bit table that tells most kept rows from dropped ones (at most 16 MB of words and bits).
+WORDS = 1 << 20
 
 
 def _with_new_keys(docs: DataFrame) -> DataFrame:
@@ -45,28 +47,40 @@ def _by_row(docs: DataFrame) -> DataFrame:
     return docs.select(F.col(ROW).alias("doc_id"), "text")
 
 
-def _matching(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """The rows of ``docs`` whose key is ("left_semi") or is not ("left_anti") among the ids of ``rows``."""
-    return docs.join(rows.select(F.col("doc_id").alias(ROW)), ROW, how)
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key is among the ids of ``dropped``.
+
+    Texts are long, so few of them are shuffled.  Each key has one of 64 bits in one of
+    ``WORDS`` words, which are small enough to broadcast.  A row whose bit no dropped key
+    has set stays where it is; only the others are joined with the dropped keys.
+    """
+    dropped = cut_lineage(dropped.select(F.col("doc_id").alias(ROW)))
+    word = F.pmod(F.xxhash64(ROW), F.lit(WORDS))
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64({ROW}), 58) as int))")
+    words = dropped.groupBy(word.alias(f"{ROW}_word")).agg(F.bit_or(bit).alias(f"{ROW}_bits"))
+    marked = docs.withColumn(f"{ROW}_word", word).join(F.broadcast(words), f"{ROW}_word", "left")
+    is_set = F.coalesce(F.col(f"{ROW}_bits").bitwiseAND(bit) != 0, F.lit(False))
+    stay, others = (marked.where(c).drop(f"{ROW}_word", f"{ROW}_bits") for c in (~is_set, is_set))
+    return stay.unionByName(others.join(dropped, ROW, "left_anti"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     docs = _with_new_keys(docs)
-    return _matching(docs, judge_documents(_by_row(docs)).where("kept"), "left_semi")
+    return _without(docs, judge_documents(_by_row(docs)).where("kept is not true"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
     docs = _with_keys(docs)
-    return _matching(docs, near_duplicate_groups(_by_row(docs)).where("kept"), "left_semi")
+    return _without(docs, near_duplicate_groups(_by_row(docs)).where("not kept"))
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     docs = _with_keys(docs)
     leaks = find_items(_by_row(docs), read_documents(spark, data_dir, "benchmark"))
-    return _matching(docs, leaks, "left_anti").drop(ROW)
+    return _without(docs, leaks).drop(ROW)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
