@@ -26,3 +26,14 @@ def test_rows_without_an_id_or_with_the_same_one(spark, tmp_path):
     assert sorted(r["text"] for r in left.collect()) == sorted([clean, a, b, b])
     one = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
     assert sorted(r["text"] for r in one.collect()) == sorted([f"x {item} y", clean, a, b])
+
+
+def test_kept_rows_that_share_a_bit_with_dropped_ones_stay(spark, monkeypatch):
+    docs = spark.range(3000).selectExpr("id as _row", "cast(id as string) as text")
+    dropped = docs.where("_row % 3 = 0").selectExpr("_row as doc_id")
+    for words in (1, 16, 1 << 20):  # the fewer words, the more rows share a bit
+        monkeypatch.setattr(corpus_pipeline, "WORDS", words)
+        left = corpus_pipeline._without(docs, dropped.union(dropped))
+        assert left.columns == docs.columns
+        assert sorted(int(r["text"]) for r in left.collect()) == [k for k in range(3000) if k % 3]
+    assert corpus_pipeline._without(docs, dropped.where("false")).count() == 3000
