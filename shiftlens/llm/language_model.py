@@ -47,8 +47,8 @@ CLASSES, SINGLE = 256, 224
 FREQUENT_WORDS = 1 << 17
 #: The first fit: documents, windows taken from each, training steps and windows in each.
 SAMPLE_DOCUMENTS, SAMPLE_WINDOWS, STEPS, BATCH = 2_000, 16, 1_500, 256
-#: Training on all documents: one window in so many of every text (one at least), windows in a step, step size.
-ONE_WINDOW_IN, TASK_BATCH, TASK_RATE = 8, 64, 0.002
+#: Training on all windows of all documents: windows in a step, step size.
+TASK_BATCH, TASK_RATE = 64, 0.002
 #: Share of a word's probability that comes from its frequency in the corpus.
 FREQUENCY_SHARE = 0.5
 
@@ -171,16 +171,16 @@ def _text_pieces(pieces: Pieces, words: Words) -> tuple[np.ndarray, np.ndarray,
 
 
 def _training_windows(data: np.ndarray, bounds: np.ndarray, model: TextModel, pieces: Pieces, most: int | None) -> np.ndarray:
-    """Evenly spread windows of each text, each with the class that every place predicts (-1: none).
+    """Windows of each text, each with the class that every place predicts (-1: none).
 
-    These are ``most`` of each text, or one in ``ONE_WINDOW_IN``.
+    These are all windows, or ``most`` of each text, evenly spread.
     """
     flat, texts, _, _ = _text_pieces(pieces, _words(data, bounds))
     inputs, places, ranks = model.windows(flat, texts)
     targets = np.full(len(inputs) * net.STRIDE, -1)
     targets[places] = model.classes[ranks]
     many = -(-np.diff(texts) // net.STRIDE)
-    some = np.minimum(many, most) if most else -(-many // ONE_WINDOW_IN)
+    some = np.minimum(many, most) if most else many
     part = ranges(np.zeros(len(some), np.int64), some)
     take = np.repeat(np.cumsum(many) - many, some) + (2 * part + 1) * np.repeat(many, some) // np.repeat(2 * some, some)
     return np.concatenate([inputs[take], targets.reshape(-1, net.STRIDE)[take]], 1)

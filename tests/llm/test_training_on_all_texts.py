@@ -53,3 +53,15 @@ def test_words_that_came_before_have_the_same_pieces():
         words = language_model._words(np.frombuffer("".join(texts).encode(), np.uint8), bounds)
         for found, wanted in zip(pieces.of_next(words), pieces.of(words.texts())):
             assert found.tolist() == wanted.tolist()
+
+
+def test_every_window_of_a_long_text_is_learned_from():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    proto = sentencepiece.SentencePieceProcessor(model_file=path).serialized_model_proto()
+    pieces = language_model.Pieces(proto)
+    model = language_model.TextModel(proto, np.ones(pieces.model.vocab_size()), 1)
+    text = ("alpha beta gamma delta " * 100).encode()
+    data, bounds = np.frombuffer(text, np.uint8), np.array([0, len(text)])
+    size = len(language_model._text_pieces(pieces, language_model._words(data, bounds))[0])
+    rows = language_model._training_windows(data, bounds, model, pieces, None)
+    assert (rows[:, attention_model.WINDOW :] >= 0).sum() == size
