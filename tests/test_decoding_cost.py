@@ -26,3 +26,9 @@ def test_only_finite_json_numbers_are_numbers(spark):
 
 def test_numbering_carries_only_the_wanted_columns(spark, sf0001):
     assert stream.numbered(spark, sf0001, columns=()).columns == [*stream.ORDER, "seq"]
+
+
+def test_each_text_is_parsed_once(spark):
+    raw = spark.createDataFrame([], SCHEMAS["feature_messages"])
+    plan = decode_messages(raw)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.replace("jsontostructs", "from_json").count("from_json") == 1
