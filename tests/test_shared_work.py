@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shiftlens.operators.ranking import number_rows
+from shiftlens.plans import stream
 from shiftlens.streaming import monitor
 
 
@@ -34,3 +35,8 @@ def test_short_tables_are_numbered_in_few_files(spark):
         assert rows.where("seq <> 3000 - id").count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_messages_are_dealt_out_before_they_are_decoded(spark, sf0001):
+    plan = stream.decoded(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Generate") < plan.index("RepartitionByExpression")
