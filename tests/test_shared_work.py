@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shiftlens.operators.ranking import number_rows
 from shiftlens.plans import stream
 from shiftlens.streaming import monitor
+from shiftlens.streaming.relay import TopicRelay
 
 
 def _messages(spark, first, last):
@@ -40,3 +41,13 @@ def test_short_tables_are_numbered_in_few_files(spark):
 def test_messages_are_dealt_out_before_they_are_decoded(spark, sf0001):
     plan = stream.decoded(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.index("Generate") < plan.index("RepartitionByExpression")
+
+
+def test_relay_keeps_the_text_of_unreadable_messages_only(spark, tmp_path):
+    # made up for the test: one readable message and one that is not
+    raw = _messages(spark, 0, 2).select(
+        "*", F.lit(b"k").alias("msg_key"), F.when(F.col("msg_offset") == 0, F.lit(b"{}")).otherwise(F.lit(b"ping")).alias("msg_value"),
+        F.lit("2026-09-01").cast("timestamp").alias("msg_ts"),
+    )
+    kept = TopicRelay(str(tmp_path))._prepare(raw).orderBy("msg_offset").collect()
+    assert [(r._key, r._value, r.reason) for r in kept] == [(b"k", None, None), (b"k", b"ping", "not_object")]
