@@ -45,8 +45,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BITS = 20
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _CELLS = np.uint64((1 << _BITS) - 1)
-#: Bytes of text solved together; a worker's memory is a small multiple of it.
-_SLICE = 3 << 20
+#: Bytes of text solved together.  A worker needs some 50 times as much memory, beside what earlier work has left.
+_SLICE = 1 << 20
 #: Bytes of the units whose n best segmentations a worker keeps.
 _SOLVED = 200_000
 #: Longer units, in bytes, are solved one by one.
